@@ -13,9 +13,10 @@ from touchline.schemas import MATCH_FACT_COLUMNS, PLAYER_FACT_COLUMNS
 MATCH_FACT_KEY = ["home_team_id", "away_team_id", "match_date"]
 PLAYER_FACT_KEY = ["player_id", "team_id", "pos_id"]
 
-# Numbering order of the matches loaded on one day; a NULL score sorts first.
-_MATCH_ORDER = [F.col("match_date").asc(), F.col("home_team_id").asc(), F.col("away_team_id").asc(),
-                F.col("result").asc_nulls_first()]
+def _match_order() -> list:
+    """Numbering order of the matches loaded on one day; a NULL score sorts first."""
+    return [F.col("match_date").asc(), F.col("home_team_id").asc(), F.col("away_team_id").asc(),
+            F.col("result").asc_nulls_first()]
 
 
 def resolve_match_teams(matches: DataFrame, teams: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def match_fact_history(matches: DataFrame, teams: DataFrame) -> DataFrame:
     which is exactly "previous maximum + rank within the day".
     """
     first = first_delivery_rows(resolve_match_teams(matches, teams), MATCH_FACT_KEY, "delivery_day")
-    numbered = number_rows(first, [F.col("delivery_day").asc()] + _MATCH_ORDER, "match_id")
+    numbered = number_rows(first, [F.col("delivery_day").asc()] + _match_order(), "match_id")
     return _fact_columns(numbered)
 
 
@@ -69,7 +70,7 @@ def append_matches(fact: DataFrame, candidates: DataFrame, teams: DataFrame) ->
     resolved = resolve_match_teams(candidates, teams)
     loaded = fact.select(F.col("home_team_id"), F.col("away_team_id"), F.col("date_id").alias("match_date"))
     fresh = resolved.join(loaded, MATCH_FACT_KEY, "left_anti")
-    numbered = number_rows(fresh, _MATCH_ORDER, "match_id", start=max_key(fact, "match_id"))
+    numbered = number_rows(fresh, _match_order(), "match_id", start=max_key(fact, "match_id"))
     return _fact_columns(numbered).select(*MATCH_FACT_COLUMNS)
 
 

@@ -176,11 +176,12 @@ def standings_reconciliation(fact: DataFrame, teams: DataFrame, standings_feed:
 
 # ---- player reports ------------------------------------------------------------------------
 
-# Attacker ranking: goals, then efficiency, with penalty-heavy scorers lowered.  NULLs sort
-# after numbers in descending order and before them in ascending order.
-ATTACKER_ORDER = [F.col("goals").desc_nulls_last(), F.col("goals_per_appearance").desc_nulls_last(),
-                  F.col("penalties").asc_nulls_first(), F.col("penalties_ratio").asc_nulls_first(),
-                  F.col("player_id").asc()]
+def attacker_order() -> list:
+    """Attacker ranking: goals, then efficiency, with penalty-heavy scorers lowered.  NULLs sort
+    after numbers in descending order and before them in ascending order."""
+    return [F.col("goals").desc_nulls_last(), F.col("goals_per_appearance").desc_nulls_last(),
+            F.col("penalties").asc_nulls_first(), F.col("penalties_ratio").asc_nulls_first(),
+            F.col("player_id").asc()]
 
 
 def current_players(player_fact: DataFrame, player_dim: DataFrame) -> DataFrame:
@@ -192,7 +193,7 @@ def current_players(player_fact: DataFrame, player_dim: DataFrame) -> DataFrame:
 
 def best_attackers(player_fact: DataFrame, player_dim: DataFrame) -> DataFrame:
     """Every current player ranked as an attacker, no limit."""
-    ranked = number_rows(current_players(player_fact, player_dim), ATTACKER_ORDER, "rank", id_type="int")
+    ranked = number_rows(current_players(player_fact, player_dim), attacker_order(), "rank", id_type="int")
     return ranked.select("rank", "player_id", "player_name", "goals", "goals_per_appearance")
 
 
@@ -200,7 +201,7 @@ def position_leaderboard(player_fact: DataFrame, player_dim: DataFrame, position
                          n: int = 3) -> DataFrame:
     """The top ``n`` current players of each position in attacker order.  The rank filter lets
     Spark keep only n rows per position in each task before the shuffle."""
-    by_pos = Window.partitionBy("pos_id").orderBy(*ATTACKER_ORDER)
+    by_pos = Window.partitionBy("pos_id").orderBy(*attacker_order())
     top = (current_players(player_fact, player_dim)
            .withColumn("rank", F.row_number().over(by_pos).cast("int"))
            .where(F.col("rank") <= n))
