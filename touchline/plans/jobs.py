@@ -410,3 +410,20 @@ def approx_goals_quantiles_by_position(spark: SparkSession, data_dir: str) -> Da
 def approx_distinct_players_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct player names listed per team."""
     return reports.approx_distinct_players(_feeds(spark, data_dir).player_feed)
+
+
+# ---- writing loads -------------------------------------------------------------------------
+
+def daily_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill every delivery day (validated, written to a run folder, published) and report
+    the rows each nightly step inserts and updates per run day."""
+    from touchline.plans.daily import backfill, daily_step_counts
+    _, wh = backfill(spark, _feeds(spark, data_dir))
+    return daily_step_counts(wh)
+
+
+def etl_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run log of a full warehouse load: every step with status, rows and error text."""
+    from touchline.plans.daily import backfill
+    store, _ = backfill(spark, _feeds(spark, data_dir))
+    return store.log()
