@@ -33,6 +33,10 @@ from touchline.schemas import PLAYER_DIM, PLAYER_DIM_COLUMNS
 
 FAR_FUTURE = "9999-12-31"
 
+# Type of the top-row struct kept per player between loads (see _top_row_order).
+TOP_ROW_DDL = ("struct<a_null:boolean,neg_app:bigint,t_null:boolean,t_key:string,p_null:boolean,p_key:string,"
+               "j_null:boolean,j_key:int,team:string,position:string,jersey_no:int>")
+
 
 def as_date(day) -> datetime.date:
     """A date given as a date or as ISO text."""
