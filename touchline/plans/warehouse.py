@@ -1,8 +1,11 @@
 """The warehouse as a lazily built graph of DataFrames over one delivery folder.
 
 Each table is built on first use and shared by the tables that depend on it, so one job
-plans each table once.  Tables that assign dense ids (positions, matches, players) pass
-through a checkpoint, which also keeps later plans short.
+plans each table once.  The operational tables, the team dimension and the snapshot events
+are written once to the shared checkpoint folder (reliable checkpoints): several later steps
+read them, and without that every action would re-derive them from the raw feeds.  Tables
+that assign dense ids (positions, matches, players) pass through a checkpoint as well, which
+also keeps later plans short.
 """
 
 from __future__ import annotations
@@ -33,11 +36,11 @@ class Warehouse:
 
     @cached_property
     def match_results(self) -> DataFrame:
-        return ingest.operational_matches(self.feeds.match_feed)
+        return ingest.operational_matches(self.feeds.match_feed).checkpoint(eager=True)
 
     @cached_property
     def player_stats(self) -> DataFrame:
-        return ingest.operational_player_stats(self.feeds.player_feed)
+        return ingest.operational_player_stats(self.feeds.player_feed).checkpoint(eager=True)
 
     @cached_property
     def points_table(self) -> DataFrame:
@@ -50,7 +53,7 @@ class Warehouse:
 
     @cached_property
     def team_dim(self) -> DataFrame:
-        return dimensions.team_dim(self.points_table, self.feeds.stadium_list)
+        return dimensions.team_dim(self.points_table, self.feeds.stadium_list).checkpoint(eager=True)
 
     @cached_property
     def pos_dim(self) -> DataFrame:
@@ -63,7 +66,7 @@ class Warehouse:
     # -- player dimension (type 6) --
     @cached_property
     def snapshot_events(self) -> DataFrame:
-        return scd.snapshot_events(self.player_stats, self.team_dim, self.pos_dim)
+        return scd.snapshot_events(self.player_stats, self.team_dim, self.pos_dim).checkpoint(eager=True)
 
     @cached_property
     def player_history(self) -> scd.PlayerHistory:
