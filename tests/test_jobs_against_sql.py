@@ -63,3 +63,8 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
 def test_job_matches_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
+def test_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
+    assert_same_rows(job(spark, odd_dir), odd_dir, sql)
