@@ -435,3 +435,233 @@ FROM current_players WHERE goals - penalties IS NOT NULL
 ORDER BY goals - penalties DESC, goals_per_appearance DESC NULLS LAST, player_name, player_id LIMIT 1""")
 
 HISTORY_PROBLEMS_SQL = _q(_PLAYER_CTES, "SELECT player_id, 'none' AS problem FROM player_dim WHERE false")
+
+
+def _dim_chain(events: str, suffix: str) -> str:
+    """The version chain (flagged, versions, ids, player_dim) over an events relation."""
+    return f"""
+flagged{suffix} AS (
+  SELECT *, lag(team_id) OVER w AS lt, lag(pos_id) OVER w AS lp
+  FROM {events} WHERE present WINDOW w AS (PARTITION BY player_name ORDER BY day)
+),
+versions{suffix} AS (
+  SELECT player_name, day AS valid_from, team_id AS curr_team_id, pos_id AS curr_pos_id,
+         row_number() OVER (PARTITION BY player_name ORDER BY day) AS version
+  FROM flagged{suffix} WHERE lt IS NULL OR lt <> team_id OR lp <> pos_id
+),
+ids{suffix} AS (
+  SELECT player_name, CAST(row_number() OVER (ORDER BY valid_from, player_name) AS BIGINT) AS player_id
+  FROM versions{suffix} WHERE version = 1
+),
+player_dim{suffix} AS (
+  SELECT i.player_id, CAST(v.version AS INTEGER) AS version, v.player_name,
+         lag(curr_team_id) OVER w AS prev_team_id, curr_team_id,
+         CAST(lag(curr_pos_id) OVER w AS INTEGER) AS prev_pos_id, CAST(curr_pos_id AS INTEGER) AS curr_pos_id,
+         valid_from, lead(valid_from) OVER w AS valid_to, lead(valid_from) OVER w IS NULL AS is_current
+  FROM versions{suffix} v JOIN ids{suffix} i USING (player_name)
+  WINDOW w AS (PARTITION BY v.player_name ORDER BY v.version)
+)"""
+
+
+# The last delivery day L, the dimension D0 over the days before it and the snapshot of L.
+_LAST_DAY_CTES = _PLAYER_CTES + """,
+last_day AS (SELECT max(feed_date) AS l FROM player_feed),
+events_d0 AS (SELECT * FROM events WHERE day < (SELECT l FROM last_day)),""" + _dim_chain("events_d0", "_d0") + """,
+snap AS (
+  SELECT player_name, team_id, pos_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY player_name ORDER BY day DESC) AS rn FROM events) t
+  WHERE rn = 1 AND present
+),
+changes AS (
+  SELECT d.player_id, d.curr_team_id AS old_team_id, s.team_id AS new_team_id, d.curr_pos_id AS old_pos_id,
+         s.pos_id AS new_pos_id, d.version, d.player_name
+  FROM player_dim_d0 d JOIN snap s USING (player_name)
+  WHERE d.is_current AND (d.curr_team_id <> s.team_id OR d.curr_pos_id <> s.pos_id)
+)"""
+
+SCD_DETECT_CHANGES_SQL = _q(_LAST_DAY_CTES, """
+SELECT player_id, old_team_id, new_team_id, old_pos_id, new_pos_id FROM changes""")
+
+SCD_INSERT_NEW_SQL = _q(_LAST_DAY_CTES, """
+SELECT (SELECT coalesce(max(player_id), 0) FROM player_dim_d0)
+         + CAST(row_number() OVER (ORDER BY s.player_name) AS BIGINT) AS player_id,
+       1 AS version, s.player_name, CAST(NULL AS BIGINT) AS prev_team_id, s.team_id AS curr_team_id,
+       CAST(NULL AS INTEGER) AS prev_pos_id, s.pos_id AS curr_pos_id, (SELECT l FROM last_day) AS valid_from,
+       CAST(NULL AS DATE) AS valid_to, true AS is_current
+FROM snap s WHERE s.player_name NOT IN (SELECT player_name FROM player_dim_d0)""")
+
+SCD_CLOSE_VERSIONS_SQL = _q(_LAST_DAY_CTES, """
+SELECT d.player_id, d.version, d.player_name, d.prev_team_id, d.curr_team_id, d.prev_pos_id, d.curr_pos_id,
+       d.valid_from,
+       CASE WHEN d.is_current AND c.player_id IS NOT NULL THEN (SELECT l FROM last_day) ELSE d.valid_to END AS valid_to,
+       CASE WHEN d.is_current AND c.player_id IS NOT NULL THEN false ELSE d.is_current END AS is_current
+FROM player_dim_d0 d LEFT JOIN changes c USING (player_id)""")
+
+SCD_OPEN_VERSIONS_SQL = _q(_LAST_DAY_CTES, """
+SELECT player_id, CAST(version + 1 AS INTEGER) AS version, player_name, old_team_id AS prev_team_id,
+       new_team_id AS curr_team_id, old_pos_id AS prev_pos_id, new_pos_id AS curr_pos_id,
+       (SELECT l FROM last_day) AS valid_from, CAST(NULL AS DATE) AS valid_to, true AS is_current
+FROM changes""")
+
+SCD_CHANGE_SUMMARY_SQL = _q(_PLAYER_CTES, """
+SELECT d AS as_of, new_members, changed, in_snapshot - new_members - changed AS unchanged,
+       members_before - (in_snapshot - new_members) AS absent
+FROM per_day""", more="""
+days AS (SELECT DISTINCT feed_date AS d FROM player_feed),
+state AS (
+  SELECT d, player_name, present FROM (
+    SELECT days.d, e.player_name, e.present,
+           row_number() OVER (PARTITION BY days.d, e.player_name ORDER BY e.day DESC) AS rn
+    FROM days JOIN events e ON e.day <= days.d) t
+  WHERE rn = 1
+),
+firsts AS (SELECT player_name, min(valid_from) AS first_day FROM player_dim GROUP BY 1),
+per_day AS (
+  SELECT days.d,
+    (SELECT count(*) FROM firsts f WHERE f.first_day = days.d) AS new_members,
+    (SELECT count(*) FROM player_dim p WHERE p.version > 1 AND p.valid_from = days.d) AS changed,
+    (SELECT count(*) FROM state s WHERE s.d = days.d AND s.present) AS in_snapshot,
+    (SELECT count(*) FROM firsts f WHERE f.first_day < days.d) AS members_before
+  FROM days
+)""")
+
+_CUTOFF = "DATE '2029-12-31'"
+
+_BOOT_CTES = _MATCH_CTES.replace("FROM standings_feed) t", f"FROM standings_feed WHERE feed_date <= {_CUTOFF}) t") + f""",
+boot_stats AS (
+  SELECT team, jersey_no, player, position, appearances, feed_date AS loaded_on
+  FROM (SELECT *, min(feed_date) OVER (PARTITION BY team, jersey_no, player) AS first_day
+        FROM player_feed WHERE feed_date <= {_CUTOFF}) t
+  WHERE team IS NULL OR jersey_no IS NULL OR player IS NULL OR feed_date = first_day
+),
+all_stats AS (
+  SELECT position, feed_date AS loaded_on
+  FROM (SELECT *, min(feed_date) OVER (PARTITION BY team, jersey_no, player) AS first_day FROM player_feed) t
+  WHERE team IS NULL OR jersey_no IS NULL OR player IS NULL OR feed_date = first_day
+),
+boot_pos AS (
+  SELECT CAST(row_number() OVER (ORDER BY pos_name NULLS FIRST) AS INTEGER) AS pos_id, pos_name
+  FROM (SELECT DISTINCT position AS pos_name FROM boot_stats) t
+),
+boot_top AS (
+  SELECT * FROM (
+    SELECT player AS player_name, team, position, row_number() OVER (PARTITION BY player ORDER BY
+           appearances DESC NULLS LAST, team NULLS LAST, position NULLS LAST, jersey_no NULLS LAST) AS rn
+    FROM boot_stats WHERE player IS NOT NULL) t WHERE rn = 1
+),
+boot_players AS (
+  SELECT CAST(row_number() OVER (ORDER BY b.player_name) AS BIGINT) AS player_id, 1 AS version, b.player_name,
+         CAST(NULL AS BIGINT) AS prev_team_id, t.team_id AS curr_team_id, CAST(NULL AS INTEGER) AS prev_pos_id,
+         p.pos_id AS curr_pos_id, {_CUTOFF} AS valid_from, CAST(NULL AS DATE) AS valid_to, true AS is_current
+  FROM boot_top b JOIN team_dim t ON t.team_name = b.team JOIN boot_pos p ON p.pos_name = b.position
+)"""
+
+SCD_INITIAL_LOAD_SQL = _q(_BOOT_CTES, "SELECT * FROM boot_players")
+
+DIMENSION_EXTEND_SQL = _q(_BOOT_CTES, """
+SELECT * FROM boot_pos
+UNION ALL
+SELECT CAST((SELECT max(pos_id) FROM boot_pos) + row_number() OVER (ORDER BY pos_name NULLS FIRST) AS INTEGER),
+       pos_name
+FROM (SELECT DISTINCT position AS pos_name FROM all_stats WHERE loaded_on > DATE '2029-12-31'
+      EXCEPT SELECT pos_name FROM boot_pos) t""")
+
+WAREHOUSE_BOOTSTRAP_SQL = _q(_BOOT_CTES, f"""
+SELECT 'stadium_dim' AS table_name, (SELECT count(*) FROM stadium_list) AS rows
+UNION ALL SELECT 'team_dim', (SELECT count(*) FROM team_dim)
+UNION ALL SELECT 'pos_dim', (SELECT count(*) FROM boot_pos)
+UNION ALL SELECT 'date_dim', (SELECT count(DISTINCT match_date) FROM match_results
+                              WHERE delivery_day <= {_CUTOFF})
+UNION ALL SELECT 'player_dim', (SELECT count(*) FROM boot_players)""")
+
+STANDINGS_RECONCILIATION_SQL = _q(_MATCH_CTES, """
+SELECT team_name, feed_date, figure, feed_value, computed_value FROM (
+  SELECT f.team_name, f.feed_date, x.figure, x.feed_value, x.computed_value FROM feed_side f
+  LEFT JOIN computed c ON c.team_id = f.team_id
+  CROSS JOIN LATERAL (VALUES
+    ('played', f.played, coalesce(c.played, 0)), ('won', f.won, coalesce(c.won, 0)),
+    ('drawn', f.drawn, coalesce(c.drawn, 0)), ('lost', f.lost, coalesce(c.lost, 0)),
+    ('goals_for', f.goals_for, coalesce(c.goals_for, 0)), ('goals_against', f.goals_against, coalesce(c.goals_against, 0)),
+    ('points', f.points, coalesce(c.points, 0))) AS x(figure, feed_value, computed_value)) t
+WHERE feed_value IS DISTINCT FROM computed_value""", more="""
+feed_side AS (
+  SELECT t.team_id, s.team AS team_name, s.feed_date, max(played) AS played, max(won) AS won, max(drawn) AS drawn,
+         max(lost) AS lost, max(goals_for) AS goals_for, max(goals_against) AS goals_against, max(points) AS points
+  FROM standings_feed s JOIN team_dim t ON t.team_name = s.team
+  WHERE s.feed_date = (SELECT max(feed_date) FROM standings_feed s2 WHERE s2.team = s.team)
+  GROUP BY 1, 2, 3
+),
+computed AS (
+  SELECT f.team_id, count(*) AS played, count(*) FILTER (WHERE gf > ga) AS won, count(*) FILTER (WHERE gf = ga) AS drawn,
+         count(*) FILTER (WHERE gf < ga) AS lost, sum(gf) AS goals_for, sum(ga) AS goals_against,
+         3 * count(*) FILTER (WHERE gf > ga) + count(*) FILTER (WHERE gf = ga) AS points
+  FROM feed_side f JOIN scored_sides s ON s.team_id = f.team_id
+  WHERE s.date_id <= f.feed_date
+    AND s.date_id >= make_date(CASE WHEN month(f.feed_date) >= 8 THEN year(f.feed_date) ELSE year(f.feed_date) - 1 END, 8, 1)
+  GROUP BY 1
+)""")
+
+LIVE_STANDINGS_SQL = _q(_MATCH_CTES, """
+SELECT team, CAST(season AS INTEGER) AS season, count(*) AS played, count(*) FILTER (WHERE gf > ga) AS won,
+       count(*) FILTER (WHERE gf = ga) AS drawn, count(*) FILTER (WHERE gf < ga) AS lost,
+       CAST(sum(gf) AS BIGINT) AS goals_for, CAST(sum(ga) AS BIGINT) AS goals_against,
+       CAST(3 * count(*) FILTER (WHERE gf > ga) + count(*) FILTER (WHERE gf = ga) AS BIGINT) AS points
+FROM (
+  SELECT home_team AS team, match_date, hg AS gf, ag AS ga FROM latest
+  UNION ALL SELECT away_team, match_date, ag, hg FROM latest) s,
+  LATERAL (SELECT CASE WHEN month(match_date) >= 8 THEN year(match_date) ELSE year(match_date) - 1 END AS season)
+GROUP BY 1, 2""", more="""
+latest AS (
+  SELECT match_date, home_team, away_team, TRY_CAST(split_part(result, ':', 1) AS INTEGER) AS hg,
+         TRY_CAST(split_part(result, ':', 2) AS INTEGER) AS ag FROM (
+    SELECT *, row_number() OVER (PARTITION BY match_date, home_team, away_team
+                                 ORDER BY loaded_at DESC, file_name DESC, line_no DESC) AS rn
+    FROM valid_lines WHERE result IS NOT NULL) t
+  WHERE rn = 1
+)""")
+
+RESULT_FILE_ROWS_SQL = """
+SELECT file_name, line_no, CAST(try_strptime(match_date, '%d-%b-%Y') AS DATE) AS match_date, home_team, result,
+       away_team
+FROM match_feed
+WHERE file_name NOT IN (
+  SELECT file_name FROM match_feed WHERE match_date IS NOT NULL AND try_strptime(match_date, '%d-%b-%Y') IS NULL)
+"""
+
+PLAYER_FILE_ROWS_SQL = """
+SELECT team, jersey_no, player, position, appearances, substitutions, goals, penalties, yellow_cards, red_cards,
+       feed_date AS loaded_on
+FROM player_feed
+"""
+
+DAILY_CSV_COUNTS_SQL = _q(_PLAYER_CTES, """
+SELECT delivery_day, 'match_results' AS table_name, count(*) AS staged,
+       (SELECT count(*) FROM match_results m WHERE m.delivery_day = v.delivery_day) AS inserted
+FROM valid_lines v GROUP BY 1
+UNION ALL
+SELECT feed_date, 'player_stats', count(*), (SELECT count(*) FROM player_stats s WHERE s.loaded_on = p.feed_date)
+FROM player_feed p GROUP BY 1
+UNION ALL
+SELECT feed_date, 'points_table', count(*), (SELECT count(*) FROM points_table s WHERE s.loaded_on = p.feed_date)
+FROM standings_feed p GROUP BY 1""")
+
+DAILY_STEP_COUNTS_SQL = _q(_PLAYER_CTES, """
+SELECT d AS run_day, 'player_dim' AS step,
+       (SELECT count(*) FROM player_dim p WHERE p.valid_from = d) AS inserted,
+       (SELECT count(*) FROM player_dim p WHERE p.valid_to = d) AS updated
+FROM run_days
+UNION ALL
+SELECT d, 'player_fact', (SELECT count(*) FROM key_firsts k WHERE k.first_day = d),
+       (SELECT count(*) FROM player_dim p WHERE p.version = 1 AND p.valid_from <= d)
+         - (SELECT count(*) FROM key_firsts k WHERE k.first_day = d)
+FROM run_days
+UNION ALL
+SELECT d, 'match_fact', (SELECT count(*) FROM fact_days f WHERE f.delivery_day = d), 0 FROM run_days""", more="""
+run_days AS (SELECT DISTINCT feed_date AS d FROM player_feed UNION SELECT DISTINCT delivery_day FROM valid_lines),
+key_firsts AS (SELECT player_id, curr_team_id, curr_pos_id, min(valid_from) AS first_day FROM player_dim GROUP BY 1, 2, 3),
+fact_days AS (
+  SELECT delivery_day FROM (
+    SELECT *, min(delivery_day) OVER (PARTITION BY home_team_id, away_team_id, match_date) AS first_day
+    FROM resolved_matches) t
+  WHERE delivery_day = first_day
+)""")
