@@ -38,4 +38,4 @@ def test_quartiles_within_rank_error(spark, sf001):
             ranks = [i + 1 for i, v in enumerate(vs) if v == value]
             assert ranks, (pos, name, value)
             tolerance = max(1, math.ceil(0.01 * n))
-            assert min(abs(r - q * n) for r in ranks) <= tolerance + 1
+            assert min(abs(r - q * n) for r in ranks) <= tolerance
