@@ -40,13 +40,17 @@ def _all_not_null(cols: list[str]) -> Column:
 
 
 def first_delivery_rows(rows: DataFrame, key: list[str], day: str) -> DataFrame:
-    """Rows that day-ordered insert-only ingest keeps (see module docstring)."""
-    complete = rows.where(_all_not_null(key))
-    first_day = complete.groupBy(*key).agg(F.min(day).alias("__first_day"))
-    kept = (complete.join(first_day, key)
-            .where(F.col(day) == F.col("__first_day"))
-            .drop("__first_day"))
-    return kept.unionByName(rows.where(~_all_not_null(key)))
+    """Rows that day-ordered insert-only ingest keeps (see module docstring).
+
+    One pass over ``rows`` plus an aggregate of its key columns: rows with a NULL key part
+    find no first day in the left join and are kept.
+    """
+    first_day = (rows.where(_all_not_null(key)).groupBy(*key)
+                 .agg(F.min(day).alias("__first_day")))
+    return (rows.join(first_day, key, "left")
+            .where(F.col("__first_day").isNull() | (F.col(day) == F.col("__first_day")))
+            .drop("__first_day")
+            .select(*rows.columns))
 
 
 def insert_unseen(batch: DataFrame, stored: DataFrame, key: list[str], dedupe: bool = False,
