@@ -82,6 +82,8 @@ MORE_CASES = [
     (jobs.warehouse_bootstrap, q.WAREHOUSE_BOOTSTRAP_SQL),
     (jobs.standings_reconciliation, q.STANDINGS_RECONCILIATION_SQL),
     (jobs.daily_warehouse_load, q.DAILY_STEP_COUNTS_SQL),
+    (jobs.report_team_form, q.TEAM_FORM_SQL),
+    (jobs.report_head_to_head, q.HEAD_TO_HEAD_SQL),
 ]
 
 

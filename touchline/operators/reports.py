@@ -257,3 +257,49 @@ def approx_distinct_players(player_feed: DataFrame, rsd: float = 0.01) -> DataFr
     """Approximate distinct player names per team (HyperLogLog++, relative error about ``rsd``)."""
     return (player_feed.where(F.col("team").isNotNull() & F.col("player").isNotNull())
             .groupBy("team").agg(F.approx_count_distinct("player", rsd).cast("double").alias("distinct_players")))
+
+
+# ---- form and rivalries --------------------------------------------------------------------
+
+def team_form(fact: DataFrame, teams: DataFrame, last: int = 5) -> DataFrame:
+    """Each team's form at every scored match: points and goal difference over its ``last``
+    scored matches up to and including this one (by date, then match id).  One window per
+    team, whose rows are bounded by the fixture list."""
+    sides = (fact.where(F.col("home_goals_scored").isNotNull() & F.col("away_goals_scored").isNotNull())
+             .select("match_id", "date_id",
+                     F.explode(F.array(
+                         F.struct(F.col("home_team_id").alias("team_id"), F.col("home_goals_scored").alias("gf"),
+                                  F.col("away_goals_scored").alias("ga")),
+                         F.struct(F.col("away_team_id").alias("team_id"), F.col("away_goals_scored").alias("gf"),
+                                  F.col("home_goals_scored").alias("ga")))).alias("s"))
+             .select("match_id", "date_id", "s.*"))
+    points = (F.when(F.col("gf") > F.col("ga"), 3).when(F.col("gf") == F.col("ga"), 1).otherwise(0))
+    recent = Window.partitionBy("team_id").orderBy("date_id", "match_id").rowsBetween(-(last - 1), 0)
+    form = (sides.withColumn("points", points.cast("int"))
+            .withColumn("form_matches", F.count(F.lit(1)).over(recent))
+            .withColumn("form_points", F.sum("points").over(recent))
+            .withColumn("form_goal_diff", F.sum(F.col("gf") - F.col("ga")).over(recent)))
+    return (form.join(teams.select("team_id", "team_name"), "team_id", "left")
+            .select("team_id", "team_name", "match_id", "date_id", "points", F.col("form_matches").cast("int"),
+                    F.col("form_points").cast("bigint"), F.col("form_goal_diff").cast("bigint")))
+
+
+def head_to_head(fact: DataFrame, teams: DataFrame) -> DataFrame:
+    """Record of every pair of teams that met, over all their scored matches in either venue:
+    wins of each side of the pair (lower id first), draws and goals."""
+    scored = fact.where(F.col("home_goals_scored").isNotNull() & F.col("away_goals_scored").isNotNull())
+    low_home = F.col("home_team_id") < F.col("away_team_id")
+    goals_a = F.when(low_home, F.col("home_goals_scored")).otherwise(F.col("away_goals_scored"))
+    goals_b = F.when(low_home, F.col("away_goals_scored")).otherwise(F.col("home_goals_scored"))
+    pairs = scored.select(F.least("home_team_id", "away_team_id").alias("team_a_id"),
+                          F.greatest("home_team_id", "away_team_id").alias("team_b_id"),
+                          goals_a.alias("ga"), goals_b.alias("gb"))
+    record = pairs.groupBy("team_a_id", "team_b_id").agg(
+        F.count(F.lit(1)).alias("matches"), F.count_if(F.col("ga") > F.col("gb")).alias("team_a_wins"),
+        F.count_if(F.col("ga") < F.col("gb")).alias("team_b_wins"), F.count_if(F.col("ga") == F.col("gb")).alias("draws"),
+        F.sum("ga").cast("bigint").alias("team_a_goals"), F.sum("gb").cast("bigint").alias("team_b_goals"))
+    names = teams.select("team_id", "team_name")
+    return (record.join(names.toDF("team_a_id", "team_a"), "team_a_id", "left")
+            .join(names.toDF("team_b_id", "team_b"), "team_b_id", "left")
+            .select("team_a_id", "team_a", "team_b_id", "team_b", "matches", "team_a_wins", "team_b_wins", "draws",
+                    "team_a_goals", "team_b_goals"))

@@ -665,3 +665,33 @@ fact_days AS (
     FROM resolved_matches) t
   WHERE delivery_day = first_day
 )""")
+
+TEAM_FORM_SQL = _q(_MATCH_CTES, """
+SELECT s.team_id, t.team_name, s.match_id, s.date_id, s.points,
+       CAST(count(*) OVER w AS INTEGER) AS form_matches, CAST(sum(s.points) OVER w AS BIGINT) AS form_points,
+       CAST(sum(s.gf - s.ga) OVER w AS BIGINT) AS form_goal_diff
+FROM (
+  SELECT match_id, date_id, home_team_id AS team_id, home_goals_scored AS gf, away_goals_scored AS ga,
+         CAST(CASE WHEN home_goals_scored > away_goals_scored THEN 3
+                   WHEN home_goals_scored = away_goals_scored THEN 1 ELSE 0 END AS INTEGER) AS points
+  FROM match_fact WHERE home_goals_scored IS NOT NULL AND away_goals_scored IS NOT NULL
+  UNION ALL
+  SELECT match_id, date_id, away_team_id, away_goals_scored, home_goals_scored,
+         CAST(CASE WHEN away_goals_scored > home_goals_scored THEN 3
+                   WHEN away_goals_scored = home_goals_scored THEN 1 ELSE 0 END AS INTEGER)
+  FROM match_fact WHERE home_goals_scored IS NOT NULL AND away_goals_scored IS NOT NULL) s
+LEFT JOIN team_dim t USING (team_id)
+WINDOW w AS (PARTITION BY s.team_id ORDER BY s.date_id, s.match_id ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)""")
+
+HEAD_TO_HEAD_SQL = _q(_MATCH_CTES, """
+SELECT p.team_a_id, a.team_name AS team_a, p.team_b_id, b.team_name AS team_b, count(*) AS matches,
+       count(*) FILTER (WHERE ga > gb) AS team_a_wins, count(*) FILTER (WHERE ga < gb) AS team_b_wins,
+       count(*) FILTER (WHERE ga = gb) AS draws, CAST(sum(ga) AS BIGINT) AS team_a_goals,
+       CAST(sum(gb) AS BIGINT) AS team_b_goals
+FROM (
+  SELECT least(home_team_id, away_team_id) AS team_a_id, greatest(home_team_id, away_team_id) AS team_b_id,
+         CASE WHEN home_team_id < away_team_id THEN home_goals_scored ELSE away_goals_scored END AS ga,
+         CASE WHEN home_team_id < away_team_id THEN away_goals_scored ELSE home_goals_scored END AS gb
+  FROM match_fact WHERE home_goals_scored IS NOT NULL AND away_goals_scored IS NOT NULL) p
+LEFT JOIN team_dim a ON a.team_id = p.team_a_id LEFT JOIN team_dim b ON b.team_id = p.team_b_id
+GROUP BY 1, 2, 3, 4""")

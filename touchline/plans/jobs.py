@@ -427,3 +427,17 @@ def etl_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     from touchline.plans.daily import backfill
     store, _ = backfill(spark, _feeds(spark, data_dir))
     return store.log()
+
+
+# ---- form and rivalries --------------------------------------------------------------------
+
+def report_team_form(spark: SparkSession, data_dir: str, last: int = 5) -> DataFrame:
+    """Each team's points and goal difference over its last ``last`` scored matches, at every match."""
+    wh = _wh(spark, data_dir)
+    return reports.team_form(wh.match_fact, wh.team_dim, last)
+
+
+def report_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record of every pair of teams that met."""
+    wh = _wh(spark, data_dir)
+    return reports.head_to_head(wh.match_fact, wh.team_dim)
