@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,6 +40,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if conf:
             spark.sparkContext.setCheckpointDir(conf)
             found = spark.sparkContext.getCheckpointDir()
+    if not found and spark.sparkContext.master.startswith("local"):
+        # A single-machine session may use a folder of this machine; a cluster may not.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-checkpoints-"))
+        found = spark.sparkContext.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "touchline needs a shared checkpoint folder: set spark.checkpoint.dir "
