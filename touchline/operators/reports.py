@@ -1,4 +1,7 @@
-"""Star-schema reports over the match and player facts."""
+"""Star-schema reports over the match and player facts.
+
+Sums skip NULLs and are NULL when every value is NULL (SQL SUM semantics).
+"""
 
 from __future__ import annotations
 
@@ -10,20 +13,15 @@ from touchline.operators.facts import team_sides
 from touchline.operators.keys import number_rows
 
 
-def _sum_or_null(col: str) -> F.Column:
-    """SUM that skips NULLs and is NULL when every value is NULL."""
-    return F.sum(col)
-
-
 # ---- match reports -------------------------------------------------------------------------
 
 def home_vs_away(fact: DataFrame, teams: DataFrame) -> DataFrame:
     """Goals each team scored at home and away.  Teams without a home match are omitted; a
     team without an away match has NULL away goals."""
     home = fact.groupBy(F.col("home_team_id").alias("team_id")).agg(
-        _sum_or_null("home_goals_scored").alias("home_goals"))
+        F.sum("home_goals_scored").alias("home_goals"))
     away = fact.groupBy(F.col("away_team_id").alias("team_id")).agg(
-        _sum_or_null("away_goals_scored").alias("away_goals"))
+        F.sum("away_goals_scored").alias("away_goals"))
     return (teams.select("team_id", "team_name").join(home, "team_id").join(away, "team_id", "left")
             .select("team_id", "team_name", F.col("home_goals").cast("bigint"), F.col("away_goals").cast("bigint")))
 
@@ -41,7 +39,7 @@ def team_monthly_goals(fact: DataFrame, teams: DataFrame, dates: DataFrame) -> D
     sides = union_team_matches(fact)
     monthly = (sides.join(teams.select("team_id", "team_name"), "team_id")
                .join(dates.select(F.col("date_id"), "month"), "date_id")
-               .groupBy("month", "team_name").agg(_sum_or_null("goals_scored").alias("goals")))
+               .groupBy("month", "team_name").agg(F.sum("goals_scored").alias("goals")))
     numbered = number_rows(monthly, [F.col("month").asc(), F.col("team_name").asc()], "row_no", id_type="int")
     return numbered.select("row_no", "team_name", "month", F.col("goals").cast("bigint"))
 
@@ -71,7 +69,7 @@ def monthly_trend(fact: DataFrame, teams: DataFrame) -> DataFrame:
     team's previous month played (months without a match are skipped)."""
     monthly = (team_sides(fact)
                .groupBy("team_id", F.year("date_id").alias("year"), F.month("date_id").alias("month"))
-               .agg(F.count(F.lit(1)).alias("matches"), _sum_or_null("goals_for").alias("goals")))
+               .agg(F.count(F.lit(1)).alias("matches"), F.sum("goals_for").alias("goals")))
     by_team = Window.partitionBy("team_id").orderBy("year", "month")
     trend = monthly.withColumn("change", F.col("goals") - F.lag("goals").over(by_team))
     return (trend.join(teams.select("team_id", "team_name"), "team_id", "left")
