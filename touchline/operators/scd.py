@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.keys import max_key, number_rows
+from touchline.session import materialize
 from touchline.schemas import PLAYER_DIM, PLAYER_DIM_COLUMNS
 
 FAR_FUTURE = "9999-12-31"
@@ -159,7 +160,7 @@ class PlayerHistory:
 
 def replay_history(events: DataFrame) -> PlayerHistory:
     """The dimension after applying every delivery day's snapshot in order, from empty."""
-    dim = extend_history(empty_dimension(events.sparkSession), events).checkpoint(eager=True)
+    dim = materialize(extend_history(empty_dimension(events.sparkSession), events), "player-dim")
     return PlayerHistory(dim, events)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from touchline.functions import safe_ratio, score_goals, trimmed_int
 from touchline.operators import constraints, dimensions, facts, ingest, quality, reports, scd, validation
 from touchline.plans.warehouse import Warehouse
+from touchline.session import materialize
 from touchline.sources.feeds import Feeds
 
 # Bootstrap cutoff: deliveries on or before it form the initial warehouse.
@@ -134,7 +135,7 @@ def dimension_extend(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF)
     positions first seen later; existing ids never change."""
     stats = _wh(spark, data_dir).player_stats
     up_to = F.col("loaded_on") <= F.lit(cutoff)
-    boot = dimensions.pos_dim(stats.where(up_to)).checkpoint(eager=True)
+    boot = dimensions.pos_dim(stats.where(up_to))
     return dimensions.extend_pos_dim(boot, stats.where(~up_to))
 
 
@@ -287,7 +288,7 @@ class _LastDay:
     def __init__(self, spark: SparkSession, data_dir: str):
         wh = _wh(spark, data_dir)
         self.as_of = _last_feed_date(wh.feeds)
-        self.before = scd.history_before(wh.snapshot_events, self.as_of).checkpoint(eager=True)
+        self.before = materialize(scd.history_before(wh.snapshot_events, self.as_of), "player-dim-before")
         self.snapshot = scd.snapshot(wh.player_stats, wh.team_dim, wh.pos_dim, self.as_of)
 
     def step(self) -> scd.ScdStep:

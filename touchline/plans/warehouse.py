@@ -1,11 +1,12 @@
 """The warehouse as a lazily built graph of DataFrames over one delivery folder.
 
 Each table is built on first use and shared by the tables that depend on it, so one job
-plans each table once.  The operational tables, the team dimension and the snapshot events
-are written once to the shared checkpoint folder (reliable checkpoints): several later steps
-read them, and without that every action would re-derive them from the raw feeds.  Tables
-that assign dense ids (positions, matches, players) pass through a checkpoint as well, which
-also keeps later plans short.
+plans each table once.  The operational tables, the team dimension, the snapshot events and
+the player dimension are written once as Parquet tables below the shared checkpoint folder:
+several later steps read them, and without that every action would re-derive them from the
+raw feeds.  Read back as Parquet, later scans prune columns and take pushed filters.  Tables
+that assign dense ids (positions, matches, players) are written as well, which also keeps
+later plans short.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import dimensions, facts, ingest, scd, validation
-from touchline.session import checkpoint_dir
+from touchline.session import checkpoint_dir, materialize
 from touchline.sources.feeds import Feeds
 
 
@@ -38,11 +39,11 @@ class Warehouse:
 
     @cached_property
     def match_results(self) -> DataFrame:
-        return ingest.operational_matches(self.feeds.match_feed).checkpoint(eager=True)
+        return materialize(ingest.operational_matches(self.feeds.match_feed), "match-results")
 
     @cached_property
     def player_stats(self) -> DataFrame:
-        return ingest.operational_player_stats(self.feeds.player_feed).checkpoint(eager=True)
+        return materialize(ingest.operational_player_stats(self.feeds.player_feed), "player-stats")
 
     @cached_property
     def points_table(self) -> DataFrame:
@@ -55,7 +56,7 @@ class Warehouse:
 
     @cached_property
     def team_dim(self) -> DataFrame:
-        return dimensions.team_dim(self.points_table, self.feeds.stadium_list).checkpoint(eager=True)
+        return materialize(dimensions.team_dim(self.points_table, self.feeds.stadium_list), "team-dim")
 
     @cached_property
     def pos_dim(self) -> DataFrame:
@@ -68,7 +69,7 @@ class Warehouse:
     # -- player dimension (type 6) --
     @cached_property
     def snapshot_events(self) -> DataFrame:
-        return scd.snapshot_events(self.player_stats, self.team_dim, self.pos_dim).checkpoint(eager=True)
+        return materialize(scd.snapshot_events(self.player_stats, self.team_dim, self.pos_dim), "snapshot-events")
 
     @cached_property
     def player_history(self) -> scd.PlayerHistory:

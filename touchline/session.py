@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the warehouse jobs rely on: adaptive execution re-plans joins from measured sizes
 # (broadcasting a dimension only when its shuffle output is proven small) and splits skewed
@@ -56,3 +56,14 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared checkpoint folder, unique to this call."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/touchline-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a Parquet table below the shared checkpoint folder and return it read back.
+
+    This cuts the lineage like a reliable checkpoint, and later plans scan it as Parquet, so
+    they read only the columns they use, push filters into the scan and know its size.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
