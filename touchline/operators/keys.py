@@ -4,10 +4,10 @@ A global ``row_number()`` without a partition runs in one task.  ``number_rows``
 range-partitions the rows on the order, numbers them inside each partition, counts each
 partition and adds the running total of the earlier partitions.  The offsets table has one
 row per partition, so broadcasting it is bounded by the partition count, not by the data.
-The range-partitioned rows are written to the shared checkpoint folder first: range
-boundaries come from sampling, and a re-evaluation could otherwise move rows between
-partitions after they were counted.  Each row keeps its partition index in its position
-number, so the written table holds everything the numbering needs.
+The range-partitioned rows are checkpointed to the shared checkpoint folder first (a
+reliable checkpoint): range boundaries come from sampling, and a re-evaluation could
+otherwise move rows between partitions after they were counted.  Each row keeps its
+partition index in its position number.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.session import materialize
+from touchline.session import checkpoint_dir
 
 _POS = "__row_pos"
 _PART = "__row_part"
@@ -30,10 +30,12 @@ def number_rows(df: DataFrame, order: list[Column], id_col: str, start: int = 0,
     Rows equal in every order column get distinct consecutive numbers in an arbitrary order.
     """
     spark = df.sparkSession
+    checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(df.repartitionByRange(n_parts, *order)
-                         .sortWithinPartitions(*order)
-                         .withColumn(_POS, F.monotonically_increasing_id()), "numbered")
+    ranged = (df.repartitionByRange(n_parts, *order)
+              .sortWithinPartitions(*order)
+              .withColumn(_POS, F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     part = F.shiftright(F.col(_POS), _LOCAL_BITS)
     counts = ranged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
