@@ -82,7 +82,7 @@ class Warehouse:
     # -- facts --
     @cached_property
     def match_fact(self) -> DataFrame:
-        return facts.match_fact_history(self.match_results, self.team_dim)
+        return materialize(facts.match_fact_history(self.match_results, self.team_dim), "match-fact")
 
     @cached_property
     def player_fact(self) -> DataFrame:
