@@ -28,12 +28,15 @@ def number_rows(df: DataFrame, order: list[Column], id_col: str, start: int = 0,
     """Add ``id_col`` = start + 1..n following ``order``, which should be total.
 
     Rows equal in every order column get distinct consecutive numbers in an arbitrary order.
+    ``partitions`` fixes the number of range partitions; by default adaptive execution
+    chooses it from the data size.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n_parts, *order)
-              .sortWithinPartitions(*order)
+    # Without an explicit count, adaptive execution sizes the range partitions from the data;
+    # coalescing only merges neighbouring ranges, so the order across partitions holds.
+    ranged = (df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order))
+    ranged = (ranged.sortWithinPartitions(*order)
               .withColumn(_POS, F.monotonically_increasing_id())
               .checkpoint(eager=True))
     part = F.shiftright(F.col(_POS), _LOCAL_BITS)
