@@ -106,8 +106,14 @@ def empty_dimension(spark) -> DataFrame:
 def extend_history(dimension: DataFrame, events: DataFrame) -> DataFrame:
     """Apply every present event, day by day, to ``dimension``; returns the new dimension.
 
-    Events must be for days on or after the latest valid_from of ``dimension``.
+    Events must be for days on or after the latest valid_from of ``dimension``; an earlier
+    day is rejected.
     """
+    latest = dimension.agg(F.max("valid_from")).first()[0]
+    if latest is not None:
+        first = events.agg(F.min("day")).first()[0]
+        if first is not None and first < latest:
+            raise ValueError(f"as_of {first} is earlier than the latest valid_from {latest}")
     current = dimension.where("is_current").select(
         "player_name", F.col("valid_from").alias("day"), F.lit(0).alias("kind"), "player_id",
         F.col("version").alias("base_version"), F.col("curr_team_id").alias("team_id"),

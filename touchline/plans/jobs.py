@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from touchline.functions import safe_ratio, score_goals, trimmed_int
 from touchline.operators import constraints, dimensions, facts, ingest, quality, reports, scd, validation
 from touchline.plans.warehouse import Warehouse
-from touchline.session import materialize
+from touchline.session import materialize, scratch_dir
 from touchline.sources.feeds import Feeds
 
 # Bootstrap cutoff: deliveries on or before it form the initial warehouse.
@@ -33,11 +33,26 @@ def _last_feed_date(feeds: Feeds) -> datetime.date:
     return feeds.player_feed.agg(F.max("feed_date")).first()[0]
 
 
+def _publish(spark: SparkSession, tables: dict[str, DataFrame], as_of=None,
+             counts: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Write tables into a new run folder, validate keys, publish; returns the written tables.
+    ``counts`` are logged as step row counts."""
+    from touchline.plans.daily import publish_tables
+    from touchline.plans.runs import RunStore
+    run = RunStore(spark, scratch_dir(spark, "warehouse")).new_run(as_of)
+    for step, df in (counts or {}).items():
+        run.record(step, "ok", rows=df.count())
+    return publish_tables(run, tables)
+
+
 # ---- staging and operational tables --------------------------------------------------------
 
 def match_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged result lines that cannot load, with the first failing rule."""
-    return validation.quarantined_lines(_feeds(spark, data_dir).match_feed).select("file_name", "line_no", "reason")
+    """Staged result lines that cannot load, with the first failing rule.  The quarantine table
+    (raw line fields and reason) is written; only valid lines pass on to ingest."""
+    quarantine = validation.quarantined_lines(_feeds(spark, data_dir).match_feed)
+    written = materialize(quarantine, "quarantine")
+    return written.select("file_name", "line_no", "reason")
 
 
 def score_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,10 +148,13 @@ def date_dim_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_extend(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Position dimension bootstrapped from rows loaded up to ``cutoff``, then extended with the
     positions first seen later; existing ids never change."""
-    stats = _wh(spark, data_dir).player_stats
+    wh = _wh(spark, data_dir)
+    stats, matches = wh.player_stats, wh.match_results
     up_to = F.col("loaded_on") <= F.lit(cutoff)
-    boot = dimensions.pos_dim(stats.where(up_to))
-    return dimensions.extend_pos_dim(boot, stats.where(~up_to))
+    early = F.col("delivery_day") <= F.lit(cutoff)
+    positions = dimensions.extend_pos_dim(dimensions.pos_dim(stats.where(up_to)), stats.where(~up_to))
+    dates = dimensions.extend_date_dim(dimensions.date_dim(matches.where(early)), matches.where(~early))
+    return _publish(spark, {"pos_dim": positions, "date_dim": dates})["pos_dim"]
 
 
 def warehouse_bootstrap(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
@@ -148,14 +166,18 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOF
 # ---- match fact and reports ----------------------------------------------------------------
 
 def match_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The match fact after every delivery day's delta append."""
-    return _wh(spark, data_dir).match_fact
+    """The match fact after every delivery day's delta append, published with the date
+    dimension it needs and the rejected rows, after its keys were checked."""
+    wh = _wh(spark, data_dir)
+    tables = {"match_fact": wh.match_fact, "date_dim": wh.date_dim, "team_dim": wh.team_dim,
+              "stadium_dim": wh.stadium_dim, "match_rejects": facts.match_rejects(wh.match_results, wh.team_dim)}
+    return _publish(spark, tables)["match_fact"]
 
 
 def match_reject_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operational match rows with a team name that has no team row."""
     wh = _wh(spark, data_dir)
-    return facts.match_rejects(wh.match_results, wh.team_dim)
+    return materialize(facts.match_rejects(wh.match_results, wh.team_dim), "match-rejects")
 
 
 def union_team_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,7 +289,7 @@ def scd_stage_snapshot(spark: SparkSession, data_dir: str, day=None) -> DataFram
     """Snapshot of ``day`` (default the last delivery): one row per present player."""
     wh = _wh(spark, data_dir)
     day = day or _last_feed_date(wh.feeds)
-    return scd.snapshot(wh.player_stats, wh.team_dim, wh.pos_dim, day)
+    return materialize(scd.snapshot(wh.player_stats, wh.team_dim, wh.pos_dim, day), "snapshot")
 
 
 def scd_initial_load(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
@@ -277,8 +299,11 @@ def scd_initial_load(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF)
 
 
 def scd_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type-6 player dimension after every delivery day's snapshot."""
-    return _wh(spark, data_dir).player_dim
+    """The type-6 player dimension after every delivery day's snapshot, published after its
+    keys were checked."""
+    wh = _wh(spark, data_dir)
+    tables = {"player_dim": wh.player_dim, "team_dim": wh.team_dim, "pos_dim": wh.pos_dim}
+    return _publish(spark, tables)["player_dim"]
 
 
 class _LastDay:
@@ -290,6 +315,7 @@ class _LastDay:
         self.as_of = _last_feed_date(wh.feeds)
         self.before = materialize(scd.history_before(wh.snapshot_events, self.as_of), "player-dim-before")
         self.snapshot = scd.snapshot(wh.player_stats, wh.team_dim, wh.pos_dim, self.as_of)
+        self.teams, self.positions = wh.team_dim, wh.pos_dim
 
     def step(self) -> scd.ScdStep:
         return scd.scd6_apply(self.before, self.snapshot, self.as_of)
@@ -316,8 +342,13 @@ def scd_open_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd6_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dimension after applying the last delivery day's snapshot in one step."""
-    return _LastDay(spark, data_dir).step().dimension
+    """The dimension after applying the last delivery day's snapshot in one step, published
+    after its keys were checked, with inserted, closed and opened counts in the run log."""
+    last = _LastDay(spark, data_dir)
+    step = last.step()
+    tables = {"player_dim": step.dimension, "team_dim": last.teams, "pos_dim": last.positions}
+    counts = {"scd:inserted": step.inserted, "scd:closed": step.changes, "scd:opened": step.opened}
+    return _publish(spark, tables, last.as_of, counts)["player_dim"]
 
 
 def scd_type1_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -374,8 +405,12 @@ def safe_ratio_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The player fact after every day's merge of fresh totals."""
-    return _wh(spark, data_dir).player_fact
+    """The player fact after every day's merge of fresh totals, published after its key was
+    checked."""
+    wh = _wh(spark, data_dir)
+    tables = {"player_fact": wh.player_fact, "player_dim": wh.player_dim, "team_dim": wh.team_dim,
+              "pos_dim": wh.pos_dim}
+    return _publish(spark, tables)["player_fact"]
 
 
 def report_best_attackers(spark: SparkSession, data_dir: str) -> DataFrame:
