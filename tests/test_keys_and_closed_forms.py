@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from touchline.operators import ingest, scd
@@ -75,3 +76,19 @@ def test_history_one_pass_equals_applying_each_snapshot(spark):
         assert sorted(map(tuple, dim.select(*cols).collect()), key=repr) == \
             sorted(map(tuple, one_pass.select(*cols).collect()), key=repr)
         assert scd.history_problems(one_pass).count() == 0
+
+
+def test_an_earlier_as_of_is_rejected(spark):
+    # Made-up member for the test.
+    dim = spark.createDataFrame(
+        [(1, 1, "Ada", None, 1, None, 2, datetime.date(2030, 2, 1), None, True)], scd.PLAYER_DIM)
+    snap = spark.createDataFrame([("Ada", 2, 2, 9)], "player_name string, team_id bigint, pos_id int, jersey_no int")
+    with pytest.raises(ValueError):
+        scd.scd6_apply(dim, snap, datetime.date(2030, 1, 1))
+    events = spark.createDataFrame([("Ada", datetime.date(2030, 1, 1), 2, 2, 9, True)],
+                                   "player_name string, day date, team_id bigint, pos_id int, jersey_no int, "
+                                   "present boolean")
+    with pytest.raises(ValueError):
+        scd.extend_history(dim, events)
+    same_day = scd.scd6_apply(dim, snap.where("false"), datetime.date(2030, 2, 1)).dimension
+    assert same_day.count() == 1
