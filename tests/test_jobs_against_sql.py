@@ -90,3 +90,8 @@ MORE_CASES = [
 @pytest.mark.parametrize("job,sql", MORE_CASES, ids=[j.__name__ for j, _ in MORE_CASES])
 def test_more_jobs_match_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize("job,sql", MORE_CASES, ids=[j.__name__ for j, _ in MORE_CASES])
+def test_more_jobs_match_sql_on_odd_rows(spark, odd_dir, job, sql):
+    assert_same_rows(job(spark, odd_dir), odd_dir, sql)
