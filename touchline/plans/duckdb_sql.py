@@ -657,7 +657,8 @@ SELECT d, 'player_fact', (SELECT count(*) FROM key_firsts k WHERE k.first_day =
 FROM run_days
 UNION ALL
 SELECT d, 'match_fact', (SELECT count(*) FROM fact_days f WHERE f.delivery_day = d), 0 FROM run_days""", more="""
-run_days AS (SELECT DISTINCT feed_date AS d FROM player_feed UNION SELECT DISTINCT delivery_day FROM valid_lines),
+run_days AS (SELECT DISTINCT feed_date AS d FROM player_feed UNION SELECT DISTINCT CAST(strptime(regexp_extract(file_name, '_(\\d{8})\\.', 1), '%Y%m%d') AS DATE) FROM match_feed
+             WHERE regexp_matches(file_name, '_\\d{8}\\.')),
 key_firsts AS (SELECT player_id, curr_team_id, curr_pos_id, min(valid_from) AS first_day FROM player_dim GROUP BY 1, 2, 3),
 fact_days AS (
   SELECT delivery_day FROM (

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the warehouse jobs rely on: adaptive execution re-plans joins from measured sizes
@@ -58,6 +59,17 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base}/touchline-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet table at ``path``, empty when nothing was ever written there.  Any other fault is raised,
+    so that a passing storage error is not taken for an empty table."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as a Parquet table below the shared checkpoint folder and return it read back.
 
