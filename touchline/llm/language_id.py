@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
 from touchline.llm.arrow_text import add_columns, distinct_words, slices, words
+from touchline.session import materialize
 
 LONGEST = 5
 UNDETERMINED = "und"
@@ -85,7 +86,16 @@ class LanguageModel:
         return [self.languages[b] if k else UNDETERMINED for b, k in zip(best, n)], np.where(n > 0, score, 0.0)
 
 
-def train(labelled: DataFrame, max_documents: int = 20_000, max_entries: int = 150_000) -> LanguageModel | None:
+def with_ngrams(known: DataFrame) -> DataFrame:
+    """Word counts (lang, token, n) with those of all n-grams: an n-gram is as frequent as its words.  ``size``
+    is its length, 0 for the words."""
+    bounded = F.concat(F.lit(" "), F.col("token"), F.lit(" "))
+    grams = F.transform(F.sequence(F.lit(1), F.length(bounded)), lambda i: F.transform(
+        F.sequence(F.lit(1), F.least(F.lit(LONGEST), F.length(bounded) - i + 1)), lambda size: F.struct(size.alias("size"), F.substr(bounded, i, size).alias("token"))))
+    return known.select("lang", "n", F.inline(F.concat(F.array(F.struct(F.lit(0).alias("size"), "token")), F.flatten(grams))))
+
+
+def train(labelled: DataFrame, max_documents: int = 5_000, max_entries: int = 100_000) -> LanguageModel | None:
     """Learns from the text and lang of ``labelled``; rows where either is null teach nothing.
 
     About ``max_documents`` rows are used, chosen by a hash of their text, and the ``max_entries`` most
@@ -102,26 +112,23 @@ def train(labelled: DataFrame, max_documents: int = 20_000, max_entries: int = 1
                 lang = np.repeat(piece.column("lang").to_numpy(zero_copy_only=False), np.diff(offsets))
                 seen = pd.DataFrame({"lang": lang, "token": letters_of(flat).to_numpy(zero_copy_only=False)}).value_counts()
                 seen = seen.rename("n").reset_index()
-                seen = seen[seen.token != ""]
-                yield pa.RecordBatch.from_pandas(seen.assign(size=0), schema=counts, preserve_index=False)
-                for size in range(1, LONGEST + 1):
-                    grams = seen.assign(token=[ngrams(w, size) for w in seen.token]).explode("token").dropna()
-                    grams = grams.groupby(["lang", "token"], as_index=False).n.sum()
-                    yield pa.RecordBatch.from_pandas(grams.assign(size=size), schema=counts, preserve_index=False)
-
-    counts = pa.schema([("lang", pa.string()), ("size", pa.int32()), ("token", pa.string()), ("n", pa.int64())])
-    total = chosen.mapInArrow(count, "lang string, size int, token string, n long").groupBy("size", "token", "lang").agg(F.sum("n").alias("n"))
-    by_token = total.groupBy("size", "token").agg(F.sum("n").alias("all"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
-    top = [by_token.where(F.col("size") == size).orderBy(F.desc("all"), "token").limit(max_entries).toPandas() for size in range(LONGEST + 1)]
-    languages = sorted({lang for table in top for by in table["by"] for lang in by})
+                yield pa.RecordBatch.from_pandas(seen[seen.token != ""], schema=counts, preserve_index=False)
+
+    counts = pa.schema([("lang", pa.string()), ("token", pa.string()), ("n", pa.int64())])
+    known = chosen.mapInArrow(count, "lang string, token string, n long").groupBy("token", "lang").agg(F.sum("n").alias("n"))
+    known = materialize(known, "language-words")
+    languages = sorted(r.lang for r in known.select("lang").distinct().collect())
     if not languages:
         return None
+    counted = materialize(known.transform(with_ngrams).groupBy("size", "token").agg(
+        F.sum("n").alias("all"), *(F.coalesce(F.sum(F.when(F.col("lang") == lang, F.col("n"))), F.lit(0)).alias(f"n{i}") for i, lang in enumerate(languages))), "language-counts")
     tables, values, at = [], [], 0
-    for table in top:
-        n = np.array([[by.get(lang, 0) for lang in languages] for by in table["by"]], np.float64).reshape(-1, len(languages))
+    for size in range(LONGEST + 1):
+        table = counted.where(F.col("size") == size).orderBy(F.desc("all"), "token").limit(max_entries).toArrow()
+        n = np.stack([table.column(f"n{i}").to_numpy() for i in range(len(languages))], axis=1).astype(np.float64)
         values.append(np.log((n + 0.1) / (n.sum(axis=0) + 0.1 * len(n) + 1)))
-        tables.append(dict(zip(table["token"], range(at, at + len(table)))))
-        at += len(table)
+        tables.append(dict(zip(table.column("token").to_pylist(), range(at, at + len(n)))))
+        at += len(n)
     return LanguageModel(languages, tables, np.concatenate(values).astype(np.float32))
 
 
