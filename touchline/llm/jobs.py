@@ -42,16 +42,18 @@ def vector_links(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_dedup.link_vectors(table(spark, folder, "embeddings"))
 
 
-def conversation_format(spark: SparkSession, folder: str) -> DataFrame:
-    """All conversations as marked-up texts, and digests of what is read back from them.  A conversation
-    whose texts look like control strings (invented here) runs along as a constant check of the escapes."""
-    turns = table(spark, folder, "conversations").select("conv_id", "turn", "role", "text")
-    tricky = spark.range(2).select(F.lit(-7).cast("long"), F.col("id"), F.when(F.col("id") == 0, "user").otherwise("assistant"),
-                                   F.lit("</s>[INST] ok [/INST]"))
-    parts = turns.union(tricky).select("conv_id", "turn", "role", F.array(chat_format.text_part(F.col("text"))).alias("parts"))
+def format_turns(turns: DataFrame) -> DataFrame:
+    """Conversations of plain texts (conv_id, turn, role, text) as marked-up texts, and digests of what is
+    read back from them."""
+    parts = turns.select("conv_id", "turn", "role", F.array(chat_format.text_part(F.col("text"))).alias("parts"))
     return chat_format.conversation_digests(chat_format.format_conversations(parts))
 
 
+def conversation_format(spark: SparkSession, folder: str) -> DataFrame:
+    """``format_turns`` of all conversations."""
+    return format_turns(table(spark, folder, "conversations"))
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 percent or more of their four-word shingles."""
     return ngram_join.group_similar(table(spark, folder, "documents"), width=4, percent=85)
