@@ -50,7 +50,7 @@ def test_toxicity_holds_on_unseen_texts(spark):
     scored = toxicity.score_toxicity(spark.createDataFrame(held, "text string, toxic int"), model).collect()
     assert all((r.score >= 0.7) == bool(r.toxic) for r in scored)
     own = toxicity.pa.array(["blockhead", "blockxhead", "garden"])
-    exact, inserted, clean = model.worst(own)
+    exact, inserted, clean = model.of_words(toxicity.plain(own))
     assert exact > inserted > clean
 
 

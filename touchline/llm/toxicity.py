@@ -6,7 +6,8 @@ approximated from landmark words (Nystroem).  As it is an inner product over let
 machine folds into one table of group weights, and scoring a word is a sum over its groups.
 
 Labels mark whole texts.  Training takes for insults the words that stand in many more toxic texts than
-chance explains, and a text is as toxic as its worst word.
+chance explains, or whose beginning does: an insult has many endings.  By chance a harmless text may hold a
+word that looks like one, so a text is judged by its worst few different words and its length.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ DECAY = 0.5  # for each character that stands between those of a group
 # Offsets of the second, third and fourth letter of a group: next to each other, or with one more letter inside.
 SHAPES = [(1, 2, 3), (2, 3, 4), (1, 3, 4), (1, 2, 4)]
 TELLING = 10.0  # log odds times the square root of the number of toxic texts, from which a word is an insult
+STEMS = range(4, 9)  # lengths of word beginnings that may tell an insult
+WORST = 3  # so many different words judge a text
+HARMLESS = -0.5  # words of a lower value do not count
 
 
 def plain(flat: pa.Array) -> pa.Array:
@@ -77,31 +81,60 @@ def fit_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e-
     return w
 
 
+def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.005) -> np.ndarray:
+    """Weights that turn the rows of ``x`` into the log odds of ``y`` (0 or 1), by Newton steps."""
+    w = np.zeros(x.shape[1])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(w)), x.T @ (y - p) - ridge * w)
+        w = w + step / max(1.0, np.abs(step).max() / 5)
+        if np.abs(step).max() < 1e-8:
+            break
+    return w
+
+
+def excess(place: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How much each item tells for toxic texts, and the number of other texts that hold it; ``place`` and
+    ``doc`` list which text holds which item."""
+    held = pd.DataFrame({"doc": doc, "item": place}).drop_duplicates()
+    n = place.max() + 1
+    bad, good = np.bincount(held.item, toxic[held.doc], n), np.bincount(held.item, ~toxic[held.doc], n)
+    odds = np.log((bad + 0.5) / (toxic.sum() + 1)) - np.log((good + 0.5) / ((~toxic).sum() + 1))
+    return odds * np.sqrt(bad), good
+
+
 @dataclass
 class ToxicityModel:
-    """Weights of letter groups, and the scale that turns a text's worst word into a score."""
+    """Weights of letter groups, and those of a text's worst words and length in its score."""
 
     table: np.ndarray
     bias: float
-    slope: float
-    middle: float
+    judge: np.ndarray | None = None
 
     def of_words(self, flat: pa.Array) -> np.ndarray:
         word, code, weight = groups(flat)
         return np.bincount(word, weight * self.table[code], len(flat)) + self.bias
 
-    def worst(self, texts: pa.Array) -> np.ndarray:
-        """The highest word value of each text; the bias alone for a text without words."""
+    def evidence(self, texts: pa.Array) -> np.ndarray:
+        """A row for each text: the sum of its worst different words' values, its length and a constant."""
         flat, offsets = words(texts)
-        out = np.full(len(texts), self.bias)
+        size = np.diff(offsets)
+        worst = np.full((len(texts), WORST), HARMLESS)
         if len(flat):
             different, place = distinct_words(flat)
-            full = np.diff(offsets) > 0
-            out[full] = np.maximum.reduceat(self.of_words(plain(different))[place], offsets[:-1][full])
-        return out
+            spelt, same = distinct_words(plain(different))
+            value, place = self.of_words(spelt), same[place]
+            counts = np.flatnonzero(value[place] > HARMLESS)
+            text, word = np.divmod(np.unique(np.repeat(np.arange(len(size)), size)[counts] * len(spelt) + place[counts]), len(spelt))
+            order = np.lexsort((-value[word], text))
+            text, word = text[order], word[order]
+            rank = np.arange(len(text)) - np.searchsorted(text, text)
+            top = rank < WORST
+            worst[text[top], rank[top]] = np.minimum(value[word[top]], 1)
+        return np.column_stack([worst.sum(axis=1), np.log1p(size) / 10, np.ones(len(size))])
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        return 1 / (1 + np.exp(np.clip(-self.slope * (self.worst(texts) - self.middle), -500, 500)))
+        return 1 / (1 + np.exp(-np.clip(self.evidence(texts) @ self.judge, -30, 30)))
 
 
 def train(labelled: DataFrame, max_documents: int = 6_000, landmarks: int = 1000) -> ToxicityModel | None:
@@ -125,11 +158,11 @@ def train(labelled: DataFrame, max_documents: int = 6_000, landmarks: int = 1000
     # In how many texts of either label each word occurs.
     flat, offsets = words(pa.array(rows.text, pa.string()))
     spelt, place = distinct_words(plain(flat))
-    held = pd.DataFrame({"doc": np.repeat(np.arange(len(rows)), np.diff(offsets)), "word": place}).drop_duplicates()
-    bad = np.bincount(held.word, toxic[held.doc], len(spelt))
-    good = np.bincount(held.word, ~toxic[held.doc], len(spelt))
-    odds = np.log((bad + 0.5) / (toxic.sum() + 1)) - np.log((good + 0.5) / ((~toxic).sum() + 1))
-    telling = odds * np.sqrt(bad)
+    doc = np.repeat(np.arange(len(rows)), np.diff(offsets))
+    telling, good = excess(place, doc, toxic)
+    for length in STEMS:
+        stem = distinct_words(pc.utf8_slice_codeunits(spelt, 0, length + 1))[1]
+        telling = np.maximum(telling, excess(stem[place], doc, toxic)[0][stem])
     insults = np.flatnonzero(telling >= min(TELLING, telling.max()))
     # Landmarks: the words that tell most for toxic texts, and the most usual ones of the others.
     marks = np.unique(np.concatenate([np.argsort(-telling, kind="stable")[:landmarks // 2], np.argsort(-good, kind="stable")[:landmarks // 2]]))
@@ -151,13 +184,11 @@ def train(labelled: DataFrame, max_documents: int = 6_000, landmarks: int = 1000
         w = fit_svm(x, np.repeat([1.0, -1.0], sizes), np.repeat(1 / np.maximum(sizes, 1), sizes))
         weights = np.zeros(CODES)
         weights[used] = project @ w[:-1]
-        model = ToxicityModel(weights, float(w[-1]), 1.0, 0.0)
+        model = ToxicityModel(weights, float(w[-1]))
         value = model.of_words(spelt)
         against = np.union1d(against, others[np.argsort(-value[others], kind="stable")[:1000]])
-    # The scale: halfway between the worst words of clean texts and the insults.
-    low, high = np.quantile(value[others], 0.9999) if len(others) else -1.0, np.quantile(value[insults], 0.1)
-    gap = max(high - low, 0.1)
-    return ToxicityModel(model.table, model.bias, 8 / gap, (low + high) / 2 - 0.1 * gap)
+    model.judge = fit_logistic(model.evidence(pa.array(rows.text, pa.string())), toxic.astype(float))
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, keep: list[str] | None = None) -> DataFrame:
