@@ -31,6 +31,8 @@ SHAPES = [(1, 2, 3), (2, 3, 4), (1, 3, 4), (1, 2, 4)]
 TELLING = 10.0  # log odds times the square root of the number of toxic texts, from which a word is an insult
 STEMS = range(4, 9)  # lengths of word beginnings that may tell an insult
 WORST = 3  # so many different words judge a text
+FITTED = 4000  # words of either kind that the machine is fitted on at first
+PART = 20_000  # words worked on together
 HARMLESS = -0.5  # words of a lower value do not count
 
 
@@ -61,7 +63,9 @@ def features(flat: pa.Array, used: np.ndarray) -> np.ndarray:
     word, code, weight = groups(flat)
     column = np.minimum(np.searchsorted(used, code), len(used) - 1)
     hit = used[column] == code
-    return np.bincount(word[hit] * len(used) + column[hit], weight[hit], len(flat) * len(used)).reshape(len(flat), -1)
+    out = np.zeros((len(flat), len(used)), np.float32)
+    np.add.at(out, (word[hit], column[hit]), weight[hit])
+    return out
 
 
 def fit_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
@@ -96,9 +100,9 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.005) -> np.ndarr
 def excess(place: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How much each item tells for toxic texts, and the number of other texts that hold it; ``place`` and
     ``doc`` list which text holds which item."""
-    held = pd.DataFrame({"doc": doc, "item": place}).drop_duplicates()
     n = place.max() + 1
-    bad, good = np.bincount(held.item, toxic[held.doc], n), np.bincount(held.item, ~toxic[held.doc], n)
+    doc, item = np.divmod(np.unique(doc * n + place), n)
+    bad, good = np.bincount(item, toxic[doc], n), np.bincount(item, ~toxic[doc], n)
     odds = np.log((bad + 0.5) / (toxic.sum() + 1)) - np.log((good + 0.5) / ((~toxic).sum() + 1))
     return odds * np.sqrt(bad), good
 
@@ -112,8 +116,11 @@ class ToxicityModel:
     judge: np.ndarray | None = None
 
     def of_words(self, flat: pa.Array) -> np.ndarray:
-        word, code, weight = groups(flat)
-        return np.bincount(word, weight * self.table[code], len(flat)) + self.bias
+        out = np.full(len(flat), self.bias)
+        for start in range(0, len(flat), PART):
+            word, code, weight = groups(flat.slice(start, PART))
+            out[start:start + PART] += np.bincount(word, weight * self.table[code], len(out[start:start + PART]))
+        return out
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """A row for each text: the sum of its worst different words' values, its length and a constant."""
@@ -158,12 +165,15 @@ def train(labelled: DataFrame, max_documents: int = 6_000, landmarks: int = 1000
     # In how many texts of either label each word occurs.
     flat, offsets = words(pa.array(rows.text, pa.string()))
     spelt, place = distinct_words(plain(flat))
-    doc = np.repeat(np.arange(len(rows)), np.diff(offsets))
+    # Each word of a text once, which keeps the driver's memory small.
+    doc, place = np.divmod(np.unique(np.repeat(np.arange(len(rows)), np.diff(offsets)) * len(spelt) + place), len(spelt))
     telling, good = excess(place, doc, toxic)
     for length in STEMS:
         stem = distinct_words(pc.utf8_slice_codeunits(spelt, 0, length + 1))[1]
         telling = np.maximum(telling, excess(stem[place], doc, toxic)[0][stem])
     insults = np.flatnonzero(telling >= min(TELLING, telling.max()))
+    # The machine is fitted on the most telling of them, and on as many other words.
+    fitted = insults[np.argsort(-telling[insults], kind="stable")[:FITTED]]
     # Landmarks: the words that tell most for toxic texts, and the most usual ones of the others.
     marks = np.unique(np.concatenate([np.argsort(-telling, kind="stable")[:landmarks // 2], np.argsort(-good, kind="stable")[:landmarks // 2]]))
     marks = spelt.take(pa.array(marks))
@@ -175,19 +185,20 @@ def train(labelled: DataFrame, max_documents: int = 6_000, landmarks: int = 1000
 
     # Insults against all other words: the most usual ones, and those that look most like insults so far.
     others = np.setdiff1d(np.flatnonzero(good > 0), insults)
-    against = others[np.argsort(-good[others], kind="stable")[:4000]]
+    against = others[np.argsort(-good[others], kind="stable")[:FITTED]]
     for _ in range(4):
-        x = np.concatenate([features(spelt.take(pa.array(part)), used) @ project for group in (insults, against) if len(group)
-                            for part in np.array_split(group, len(group) // 500 + 1)])
+        x = np.concatenate([features(spelt.take(pa.array(part)), used) @ project for group in (fitted, against) if len(group)
+                            for part in np.array_split(group, len(group) // 200 + 1)])
         x = np.column_stack([x, np.ones(len(x))])
-        sizes = [len(insults), len(against)]
+        sizes = [len(fitted), len(against)]
         w = fit_svm(x, np.repeat([1.0, -1.0], sizes), np.repeat(1 / np.maximum(sizes, 1), sizes))
         weights = np.zeros(CODES)
         weights[used] = project @ w[:-1]
         model = ToxicityModel(weights, float(w[-1]))
         value = model.of_words(spelt)
         against = np.union1d(against, others[np.argsort(-value[others], kind="stable")[:1000]])
-    model.judge = fit_logistic(model.evidence(pa.array(rows.text, pa.string())), toxic.astype(float))
+    texts = pa.array(rows.text, pa.string())
+    model.judge = fit_logistic(np.concatenate([model.evidence(texts.slice(i, 500)) for i in range(0, len(texts), 500)]), toxic.astype(float))
     return model
 
 
