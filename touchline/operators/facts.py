@@ -44,14 +44,20 @@ def match_rejects(matches: DataFrame, teams: DataFrame) -> DataFrame:
             .select(*matches.columns, "reason"))
 
 
-def _fact_columns(rows: DataFrame) -> DataFrame:
+def _fact_columns(rows: DataFrame, *ids: str) -> DataFrame:
     return rows.select(
-        "match_id", "home_team_id", "away_team_id", F.col("match_date").alias("date_id"),
+        *ids, "home_team_id", "away_team_id", F.col("match_date").alias("date_id"),
         F.col("stadium_id").cast("bigint"),
         score_goals("result", 1).alias("home_goals_scored"),
         score_goals("result", 2).alias("away_goals_scored"), "result")
 
 
+def played_matches(matches: DataFrame, teams: DataFrame) -> DataFrame:
+    """The rows of ``match_fact_history`` without their ids, so without a global sort: enough for
+    every report that only adds matches up."""
+    return _fact_columns(first_delivery_rows(resolve_match_teams(matches, teams), MATCH_FACT_KEY, "delivery_day"))
+
+
 def match_fact_history(matches: DataFrame, teams: DataFrame) -> DataFrame:
     """The match fact after appending every delivery day in order, computed in one pass.
 
@@ -61,7 +67,7 @@ def match_fact_history(matches: DataFrame, teams: DataFrame) -> DataFrame:
     """
     first = first_delivery_rows(resolve_match_teams(matches, teams), MATCH_FACT_KEY, "delivery_day")
     numbered = number_rows(first, [F.col("delivery_day").asc()] + _match_order(), "match_id")
-    return _fact_columns(numbered)
+    return _fact_columns(numbered, "match_id")
 
 
 def append_matches(fact: DataFrame, candidates: DataFrame, teams: DataFrame) -> DataFrame:
@@ -71,7 +77,7 @@ def append_matches(fact: DataFrame, candidates: DataFrame, teams: DataFrame) ->
     loaded = fact.select(F.col("home_team_id"), F.col("away_team_id"), F.col("date_id").alias("match_date"))
     fresh = resolved.join(loaded, MATCH_FACT_KEY, "left_anti")
     numbered = number_rows(fresh, _match_order(), "match_id", start=max_key(fact, "match_id"))
-    return _fact_columns(numbered).select(*MATCH_FACT_COLUMNS)
+    return _fact_columns(numbered, "match_id").select(*MATCH_FACT_COLUMNS)
 
 
 def team_sides(fact: DataFrame) -> DataFrame:

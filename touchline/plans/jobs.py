@@ -182,7 +182,7 @@ def match_reject_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_team_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home and away sides of the fact as a set of (team, goals, day)."""
-    return reports.union_team_matches(_wh(spark, data_dir).match_fact)
+    return reports.union_team_matches(_wh(spark, data_dir).played_matches)
 
 
 def match_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,25 +194,25 @@ def match_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_home_vs_away(spark: SparkSession, data_dir: str) -> DataFrame:
     """Goals each team scored at home and away."""
     wh = _wh(spark, data_dir)
-    return reports.home_vs_away(wh.match_fact, wh.team_dim)
+    return reports.home_vs_away(wh.played_matches, wh.team_dim)
 
 
 def report_team_monthly_goals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Goals per team per month number, numbered by month then team."""
     wh = _wh(spark, data_dir)
-    return reports.team_monthly_goals(wh.match_fact, wh.team_dim, wh.date_dim)
+    return reports.team_monthly_goals(wh.played_matches, wh.team_dim, wh.date_dim)
 
 
 def report_stadium_goals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Goals scored per stadium name, most first."""
     wh = _wh(spark, data_dir)
-    return reports.stadium_goals(wh.match_fact, wh.stadium_dim)
+    return reports.stadium_goals(wh.played_matches, wh.stadium_dim)
 
 
 def report_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches and goals per team per calendar month with the change from the previous month."""
     wh = _wh(spark, data_dir)
-    return reports.monthly_trend(wh.match_fact, wh.team_dim)
+    return reports.monthly_trend(wh.played_matches, wh.team_dim)
 
 
 def report_sliced(spark: SparkSession, data_dir: str, teams=(1, 2, 3), stadiums=()) -> DataFrame:
@@ -223,32 +223,32 @@ def report_sliced(spark: SparkSession, data_dir: str, teams=(1, 2, 3), stadiums=
 def report_team_weak_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team and side: goals for and against per match, flagged against the league."""
     wh = _wh(spark, data_dir)
-    return reports.team_weak_points(wh.match_fact, wh.team_dim)
+    return reports.team_weak_points(wh.played_matches, wh.team_dim)
 
 
 def report_season_halves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches, goals and points per team, season and half."""
     wh = _wh(spark, data_dir)
-    return reports.season_halves(wh.match_fact, wh.team_dim)
+    return reports.season_halves(wh.played_matches, wh.team_dim)
 
 
 def standings_from_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """League tables recomputed from the match fact."""
     wh = _wh(spark, data_dir)
-    return reports.standings_from_results(wh.match_fact, wh.team_dim)
+    return reports.standings_from_results(wh.played_matches, wh.team_dim)
 
 
 def standings_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered standings figures that disagree with the match fact."""
     wh = _wh(spark, data_dir)
-    return reports.standings_reconciliation(wh.match_fact, wh.team_dim, wh.feeds.standings_feed)
+    return reports.standings_reconciliation(wh.played_matches, wh.team_dim, wh.feeds.standings_feed)
 
 
 # ---- constraints and feed quality ----------------------------------------------------------
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match-fact keys (home, away, date) held by several rows or with a NULL part."""
-    return constraints.primary_key_violations(_wh(spark, data_dir).match_fact,
+    return constraints.primary_key_violations(_wh(spark, data_dir).played_matches,
                                               ["home_team_id", "away_team_id", "date_id"])
 
 
@@ -294,8 +294,8 @@ def scd_stage_snapshot(spark: SparkSession, data_dir: str, day=None) -> DataFram
 
 def scd_initial_load(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Initial player dimension from deliveries up to ``cutoff``, numbered by name."""
-    from touchline.plans.daily import initial_player_dim
-    return initial_player_dim(_feeds(spark, data_dir), cutoff)
+    from touchline.plans.daily import feeds_up_to, initial_player_dim
+    return initial_player_dim(Warehouse(spark, feeds_up_to(_feeds(spark, data_dir), cutoff)), cutoff)
 
 
 def scd_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -476,4 +476,4 @@ def report_team_form(spark: SparkSession, data_dir: str, last: int = 5) -> DataF
 def report_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record of every pair of teams that met."""
     wh = _wh(spark, data_dir)
-    return reports.head_to_head(wh.match_fact, wh.team_dim)
+    return reports.head_to_head(wh.played_matches, wh.team_dim)

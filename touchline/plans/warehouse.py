@@ -80,6 +80,11 @@ class Warehouse:
         return self.player_history.dimension
 
     # -- facts --
+    @cached_property
+    def played_matches(self) -> DataFrame:
+        """The match fact without ``match_id``, for reports that do not return it."""
+        return materialize(facts.played_matches(self.match_results, self.team_dim), "played-matches")
+
     @cached_property
     def match_fact(self) -> DataFrame:
         return materialize(facts.match_fact_history(self.match_results, self.team_dim), "match-fact")
