@@ -139,18 +139,20 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     # One document stands for each set; its row is found again by id and hash.
     chosen = known.join(sets.select("one", "two", F.col("id").alias("doc_id")), ["one", "two", "doc_id"]).dropDuplicates(["doc_id", "one", "two"])
     chosen = materialize(chosen.select(F.col("doc_id").alias("id"), "n", "sketch", "rare"), "sets")
-    posts = chosen.select("id", "n", F.posexplode("rare").alias("place", "shingle"))
+    posts = chosen.select("id", F.posexplode("rare").alias("place", "shingle"))
     sketches = chosen.select("id", "n", "sketch")
 
     ends = posts.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    near = posts.join(ends, "shingle").select("id", F.explode(F.array("low", "high")).alias("other")).where("id <> other")
+    # Most shingles stand in one set only; both searches need no more than the others.
+    shared = materialize(posts.join(ends, "shingle").select("id", "place", "shingle", "low", "high"), "shared")
+    near = shared.select("id", F.explode(F.array("low", "high")).alias("other")).where("id <> other")
     near = near.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
     near = near.join(sketches.alias("x"), F.col("a") == F.col("x.id")).join(sketches.alias("y"), F.col("b") == F.col("y.id"))
     links = materialize(similar(materialize(near.where(_can_match("x", "y", percent)).select("a", "b").distinct(), "pairs"), docs, width, percent), "links")
 
     # What is left: pairs that share a shingle and are not in one component yet.
     roots = connected_components(links)
-    placed = posts.join(roots, posts.id == roots.node, "left").select("id", "place", "shingle", F.coalesce("component", "id").alias("component"))
+    placed = shared.join(roots, shared.id == roots.node, "left").select("id", "place", "shingle", F.coalesce("component", "id").alias("component"))
     mixed_up = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
     open_posts = materialize(placed.join(mixed_up, "shingle").join(sketches, "id"), "open")
     x, y = F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")
