@@ -57,6 +57,23 @@ def test_similar_groups(spark, texts, width, percent):
     assert ngram_join.group_similar(docs.limit(0), width, percent).count() == 0
 
 
+def test_similar_large_sets(spark):
+    """Long texts on both sides of the threshold, and an id with a long and a short text."""
+    rng = random.Random(8)
+    base = [f"w{rng.randrange(5000)}" for _ in range(1600)]
+    changed = lambda step: " ".join("x" if i % step == step - 1 else w for i, w in enumerate(base))
+    short = " ".join(f"s{i}" for i in range(40))
+    rows = [(1, " ".join(base)), (2, changed(60)), (3, changed(20)), (4, " ".join(f"y{i}" for i in range(1500))), (4, short), (5, short + " end")]
+    sets = {}
+    for i, text in rows:
+        w = text.split()
+        sets.setdefault(i, []).append({tuple(w[k:k + 4]) for k in range(len(w) - 3)})
+    links = [(i, j) for i in sets for j in sets if i < j and any(100 * len(a & b) >= 85 * len(a | b) for a in sets[i] for b in sets[j])]
+    assert links == [(1, 2), (4, 5)]
+    got = ngram_join.group_similar(spark.createDataFrame(rows, "doc_id int, text string"), 4, 85).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(1, 1), (2, 1), (3, 3), (4, 4), (5, 4)}
+
+
 def test_repeated_spans(spark, texts):
     span, first = 20, {}
     words = [(t or "").split() for t in texts]

@@ -28,6 +28,8 @@ from touchline.session import materialize
 # shared cell only makes a rare shingle look more frequent, which changes the order but no result.
 CELLS = 1 << 19
 SKETCH = 8  # 64-bit words that tell whether an odd or even number of shingles fell on each bit
+# The sketch of a large set is full, so sets of more than LONG shingles have a second one that is finer.
+LONG, FINE = 1000, 128
 
 
 def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,9 +67,17 @@ def frequencies(docs: DataFrame, width: int) -> np.ndarray:
     return out
 
 
+def parities(owner: np.ndarray, code: np.ndarray, rows: int, size: int) -> np.ndarray:
+    """For each of ``rows`` sets ``size`` 64-bit words, whose bits tell which cells hold an odd number of its
+    shingles."""
+    bit = (mixed(code) >> np.uint64(20)).astype(np.int64) % (64 * size)
+    odd = (np.bincount(owner * 64 * size + bit, minlength=rows * 64 * size) & 1).astype(np.uint8)
+    return np.packbits(odd, bitorder="little").view(np.int64)
+
+
 def describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """For every row its doc_id, ``n`` shingles, the set's hash in two parts, its ``sketch`` and the ``rare``
-    shingles that a similar set must share one of."""
+    """For every row its doc_id, ``n`` shingles, the set's hash in two parts, its ``sketch``, the ``fine`` one
+    of a large set (else empty) and the ``rare`` shingles that a similar set must share one of."""
     shared = docs.sparkSession.sparkContext.broadcast(frequencies(docs, width))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,9 +89,10 @@ def describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 ends = np.cumsum(n)
                 total = lambda values: np.diff(np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])[np.append(0, ends)])
                 one, two = total(mixed(code)), total(mixed(code ^ np.uint64(0x5851F42D4C957F2D)))
-                bit = (mixed(code) >> np.uint64(20)).astype(np.int64) % (64 * SKETCH)
-                odd = (np.bincount(text * 64 * SKETCH + bit, minlength=rows * 64 * SKETCH) & 1).astype(np.uint8)
-                sketch = np.packbits(odd, bitorder="little").view(np.int64)
+                sketch = parities(text, code, rows, SKETCH)
+                long = n > LONG
+                inside = long[text]
+                fine = parities((np.cumsum(long) - 1)[text[inside]], code[inside], int(long.sum()), FINE)
                 order = np.lexsort((code, shared.value[(code % CELLS).astype(np.int64)], text))
                 place = np.arange(len(text)) - np.repeat(ends - n, n)
                 # Sets this small are similar to equal ones only.
@@ -90,9 +101,10 @@ def describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 lists = lambda values, sizes: pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), pa.array(values))
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("doc_id"), pa.array(n), pa.array(one.view(np.int64)), pa.array(two.view(np.int64)),
-                     lists(sketch, np.full(rows, SKETCH)), lists(rare, first)], names=["doc_id", "n", "one", "two", "sketch", "rare"])
+                     lists(sketch, np.full(rows, SKETCH)), lists(fine, FINE * long), lists(rare, first)],
+                    names=["doc_id", "n", "one", "two", "sketch", "fine", "rare"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, one long, two long, sketch array<long>, rare array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, one long, two long, sketch array<long>, fine array<long>, rare array<long>")
 
 
 def _can_match(a: str, b: str, percent: int) -> Column:
@@ -103,6 +115,17 @@ def _can_match(a: str, b: str, percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * differ <= (100 - percent) * (n + m))
 
 
+def close_sketches(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) of ids without those of two large sets whose fine sketches rule a match out.  An id
+    may have several sets; one match is enough."""
+    x, y = (sets.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("fine").alias(f"fine_{c}")) for c in "ab")
+    bits = F.zip_with("fine_a", "fine_b", lambda v, w: F.bit_count(v.bitwiseXOR(w)))
+    # Null when just one of the two is large.
+    differ = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    fits = (100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    return pairs.join(x, "a").join(y, "b").where(F.coalesce(fits, F.lit(True))).select("a", "b").distinct()
+
+
 def similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the ``pairs`` (a, b) of document ids whose texts are similar."""
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
@@ -138,7 +161,7 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     sets = known.groupBy("one", "two", "n").agg(F.min("doc_id").alias("id"))
     # One document stands for each set; its row is found again by id and hash.
     chosen = known.join(sets.select("one", "two", F.col("id").alias("doc_id")), ["one", "two", "doc_id"]).dropDuplicates(["doc_id", "one", "two"])
-    chosen = materialize(chosen.select(F.col("doc_id").alias("id"), "n", "sketch", "rare"), "sets")
+    chosen = materialize(chosen.select(F.col("doc_id").alias("id"), "n", "sketch", "fine", "rare"), "sets")
     posts = chosen.select("id", F.posexplode("rare").alias("place", "shingle"))
     sketches = chosen.select("id", "n", "sketch")
 
@@ -148,7 +171,8 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     near = shared.select("id", F.explode(F.array("low", "high")).alias("other")).where("id <> other")
     near = near.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
     near = near.join(sketches.alias("x"), F.col("a") == F.col("x.id")).join(sketches.alias("y"), F.col("b") == F.col("y.id"))
-    links = materialize(similar(materialize(near.where(_can_match("x", "y", percent)).select("a", "b").distinct(), "pairs"), docs, width, percent), "links")
+    near = close_sketches(near.where(_can_match("x", "y", percent)).select("a", "b"), chosen, percent)
+    links = materialize(similar(materialize(near, "pairs"), docs, width, percent), "links")
 
     # What is left: pairs that share a shingle and are not in one component yet.
     roots = connected_components(links)
@@ -160,7 +184,8 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     rest = open_posts.alias("x").join(open_posts.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") < F.col("y.id"))
                                       & (F.col("x.component") != F.col("y.component")) & _can_match("x", "y", percent)
                                       & ((100 + percent) * reach >= percent * (F.col("x.n") + F.col("y.n"))))
-    rest = materialize(rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), "pairs")
+    rest = rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    rest = materialize(close_sketches(rest, chosen, percent), "pairs")
     if not rest.isEmpty():
         roots = connected_components(roots.toDF("a", "b").union(similar(rest, docs, width, percent)))
 
