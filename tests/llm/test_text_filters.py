@@ -72,6 +72,24 @@ def test_url_verdicts(url, expected):
     assert policy.judge(url)[:4] == expected
 
 
+@pytest.mark.parametrize("url, verdict", [
+    ("http://m.poker-bonus.com/en/1", "block"),
+    ("http://www.lottery-winners.org/", "block"),
+    ("https://generic-meds.com/a?page=2", "block"),
+    ("http://banner-clicks.com/7.html", "block"),
+    ("http://payday-loans.com/", "block"),
+    ("http://singles-hookup.com/", "block"),
+    ("http://spam-links.org/", "block"),
+    ("http://adult-education.org/free/online", "allow"),
+    ("http://best-deals.com/buy/cheap-offers/free", "allow"),
+    ("http://farm-track.com/winner?ref=x", "allow"),
+    ("http://pharmacy.org/contact", "allow"),
+])
+def test_url_vocabulary(url, verdict):
+    """URLs made up for the test, each judged by its words alone."""
+    assert url_filter.UrlPolicy().judge(url)[3] == verdict
+
+
 def test_leaks_are_found_and_clean_texts_left_alone(spark):
     rng = random.Random(3)
     vocabulary = ["".join(rng.choice("abcdefghiklmnoprstu") for _ in range(rng.randint(3, 8))) for _ in range(3000)]

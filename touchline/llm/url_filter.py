@@ -13,11 +13,53 @@ from pyspark.sql.types import LongType, StringType, StructField
 
 from touchline.llm.arrow_text import add_columns
 
-# One of these as a whole word in a URL is enough to block it.
-STRICT_TERMS = ("porn", "porno", "xxx", "hentai", "camgirls", "milf", "escorts", "warez", "keygen", "viagra")
-# These also stand in harmless URLs; several different ones together block.
-SOFT_TERMS = ("adult", "sex", "nude", "casino", "poker", "betting", "jackpot", "dating", "torrent", "crack",
-              "pills", "replica", "payday", "loans", "hot", "girls", "cams", "free")
+# How much each word of a URL speaks for an unwanted page; BLOCK_WEIGHT in all blocks it.  Words with full
+# weight hardly occur elsewhere, those with 7 name an unwanted topic but also stand in harmless URLs, those
+# with 3 only confirm one, and those below zero speak for a harmless page.
+BLOCK_WEIGHT = 10
+TOPICS = {
+    "adult": {
+        10: "porn porno porns pornos pornography xxx xxxx hentai camgirl camgirls milf milfs escorts hot-girls hot-babes hotgirls blowjob bukkake creampie "
+            "gangbang upskirt redtube xvideos xhamster sexcam sexcams livesex",
+        7: "adult adults sex sexy sexual nude nudes nudity naked erotic erotica escort fetish bdsm webcams cams cam stripper strippers "
+           "swinger swingers hookup hookups dating tits boobs nsfw playmate lingerie",
+        3: "hot girl girls babe babes teen teens amateur mature singles x xx rated uncensored",
+    },
+    "gambling": {
+        10: "sportsbook sportsbooks onlinecasino casinobonus freespins",
+        7: "casino casinos poker bet bets betting bettor gamble gambling gambler jackpot jackpots roulette blackjack baccarat slots "
+           "bookmaker bookmakers bookie bookies wager wagers wagering lottery lotto bingo",
+        3: "win wins winner winners winning slot spin spins odds chips stake stakes deposit payout payouts vegas lucky",
+    },
+    "pharmacy": {
+        10: "viagra cialis levitra kamagra sildenafil tadalafil",
+        7: "pill pills pharmacy pharmacies drugstore meds medication medications prescription prescriptions xanax valium tramadol "
+           "oxycodone phentermine ambien steroids",
+        3: "generic rx dose dosage diet slimming weightloss enlargement overnight",
+    },
+    "spam": {
+        10: "getrichquick makemoneyfast",
+        7: "spam spams spammer spammers spamming scam scams phishing replica replicas payday loan loans clickbait backlink backlinks "
+           "giveaway giveaways sweepstakes forex",
+        3: "farm farms link links cash money earn rich profit profits instant fast guaranteed prize prizes millionaire seo bulk mailer",
+    },
+    "advertising": {
+        10: "doubleclick adserver adservers adclick popunder popunders clicktracker",
+        7: "ad ads advert adverts advertising advertisement advertisements adware popup popups banner banners affiliate affiliates",
+        3: "track tracks tracker trackers tracking click clicks pixel sponsor sponsored impression impressions serve server network",
+    },
+    "piracy": {
+        10: "warez keygen keygens",
+        7: "torrent torrents crack cracks cracked serialz nulled pirated",
+        3: "download downloads serial serials full",
+    },
+    "any": {
+        3: "free cheap cheapest discount bonus bonuses best buy online sale deal deals offer offers promo",
+        -6: "education educational school schools university college learning literacy health hospital clinic library museum research "
+            "science statistics policy law prevention therapy recovery support counselling counseling awareness charity government",
+    },
+}
+VOCABULARY = tuple((term, weight) for topic in TOPICS.values() for weight, terms in topic.items() for term in terms.split())
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -36,13 +78,12 @@ def host_and_path(url: str | None) -> tuple[str, str]:
 class UrlPolicy:
     """``rules`` map ``host/path-start`` to ``allow`` or ``block``.  A rule fits its host and all
     subdomains when the path starts with the rule's path; the longest fitting rule decides.  Without one,
-    a URL is blocked when it holds one strict term or ``soft_needed`` different soft terms.  A term
-    counts only between characters that are not letters."""
+    a URL is blocked when its different terms weigh ``needed`` or more and one of them over half of that, so
+    that confirming words alone never block.  A term counts only between characters that are not letters."""
 
     rules: tuple[tuple[str, str], ...] = ()
-    strict: tuple[str, ...] = STRICT_TERMS
-    soft: tuple[str, ...] = SOFT_TERMS
-    soft_needed: int = 2
+    vocabulary: tuple[tuple[str, int], ...] = VOCABULARY
+    needed: int = BLOCK_WEIGHT
 
     @cached_property
     def by_host(self) -> dict[str, list[tuple[str, str, str]]]:
@@ -55,9 +96,8 @@ class UrlPolicy:
     @cached_property
     def automaton(self) -> ahocorasick.Automaton:
         found = ahocorasick.Automaton()
-        for strict, terms in ((False, self.soft), (True, self.strict)):
-            for term in terms:
-                found.add_word(term, (term, strict))
+        for term, weight in self.vocabulary:
+            found.add_word(term, (term, weight))
         found.make_automaton()
         return found
 
@@ -68,33 +108,36 @@ class UrlPolicy:
                    for start, rule, verdict in self.by_host.get(".".join(labels[i:]), ()) if path.startswith(start)]
         return max(fitting, key=lambda r: len(r[0]), default=None)
 
-    def terms_in(self, url: str) -> tuple[set[str], set[str]]:
-        """The different strict and soft terms of a URL."""
-        text, hits = url.translate(LOWER), (set(), set())
-        for end, (term, strict) in self.automaton.iter(text) if self.strict or self.soft else ():
+    def terms_in(self, url: str) -> dict[str, int]:
+        """The different terms of a URL and their weights."""
+        text, hits = url.translate(LOWER), {}
+        for end, (term, weight) in self.automaton.iter(text) if self.vocabulary else ():
             start = end - len(term) + 1
             if not (text[start - 1:start].isalpha() or text[end + 1:end + 2].isalpha()):
-                hits[not strict].add(term)
+                hits[term] = weight
         return hits
 
-    def judge(self, url: str | None) -> tuple[str, str, str | None, str, int, int]:
+    def judge(self, url: str | None) -> tuple[str, str, str | None, str, int, int, int]:
         host, path = host_and_path(url)
-        strict, soft = self.terms_in(url or "")
+        weights = self.terms_in(url or "").values()
         rule = self.rule_for(host, path)
-        blocked = bool(strict) or len(soft) >= self.soft_needed
-        return host, path, rule and rule[0], rule[1] if rule else "block" if blocked else "allow", len(strict), len(soft)
+        blocked = sum(weights) >= self.needed and 2 * max(weights, default=0) > self.needed
+        strict = sum(w >= self.needed for w in weights)
+        return (host, path, rule and rule[0], rule[1] if rule else "block" if blocked else "allow",
+                strict, len(weights) - strict, sum(weights))
 
 
 def filter_urls(pages: DataFrame, policy: UrlPolicy, url: str = "url", keep: list[str] | None = None) -> DataFrame:
     """``pages`` with ``host``, ``path``, the deciding ``rule`` (null: none), the ``verdict`` allow or
-    block, and how many different strict and soft terms the URL holds.  A null URL or one without
+    block, how many different terms the URL holds that block alone (``strict_terms``) or not (``soft_terms``), and
+    the ``weight`` of them all.  A null URL or one without
     ``://`` has an empty host and path and no rule.  Every row is judged by itself, so repeated rows
     stay; columns of ``pages`` with one of these names are replaced."""
     def compute(piece):
         rows = [policy.judge(u) for u in piece.column(url).to_pylist()]
-        columns = list(zip(*rows)) if rows else [[]] * 6
+        columns = list(zip(*rows)) if rows else [[]] * 7
         return [pa.array(c, pa.string()) for c in columns[:4]] + [list(c) for c in columns[4:]]
 
     return add_columns(pages, [*(StructField(c, StringType()) for c in ("host", "path", "rule", "verdict")),
-                               StructField("strict_terms", LongType()), StructField("soft_terms", LongType())],
+                               StructField("strict_terms", LongType()), StructField("soft_terms", LongType()), StructField("weight", LongType())],
                        compute, url, keep)
