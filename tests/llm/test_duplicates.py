@@ -99,10 +99,9 @@ def test_repeated_lines(spark):
     for i, text in enumerate(rows):
         lines = text.split("\n")
         at, gone = [k for k, x in enumerate(lines) if x.strip()], set()
-        for k in range(len(at) - 1):
-            doc, place = first.setdefault((lines[at[k]], lines[at[k + 1]]), (i, k))
-            if doc < i or k - place >= 2:
-                gone |= {at[k], at[k + 1]}
+        for k in at:
+            if first.setdefault(lines[k], (i, k)) != (i, k):
+                gone.add(k)
         want.append((i, "\n".join(x for k, x in enumerate(lines) if k not in gone), len(gone)))
     docs = spark.createDataFrame([*((i, t, 1, 2) for i, t in enumerate(rows)), (99, None, 1, 2), (None, rows[3], 1, 2)],
                                  "doc_id int, text string, place int, n_lines int")
@@ -112,6 +111,13 @@ def test_repeated_lines(spark):
     assert line_dedup.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_repeated_lines_between_other_neighbours(spark):
+    texts = ["one\ntwo\nthree", "new\ntwo\nown", "one", "three\none\nlast", "one\ntwo\nthree\nend"]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id").collect()
+    assert [(r.text, r.n_removed_lines, r.longest_run) for r in found] == [
+        (texts[0], 0, 0), ("new\nown", 1, 1), ("", 1, 1), ("last", 2, 1), ("end", 3, 3)]
+
+
 def test_vector_links(spark):
     rng = np.random.default_rng(8)
     centres = rng.standard_normal((30, 24))

@@ -28,7 +28,7 @@ def _shared(suffixes: DataFrame, length: int) -> DataFrame:
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """Copies of earlier runs of two lines or more: doc_id, ``copy`` (a hash of the text), ``place`` among the
+    """Copies of earlier runs of one line or more: doc_id, ``copy`` (a hash of the text), ``place`` among the
     document's filled lines and ``length``, a power of two.  A copy may be listed for several places."""
     filled = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
     lines = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("copy"), F.posexplode(filled).alias("place", "line"))
@@ -36,10 +36,9 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     length, runs = 1, None
     while True:
         level = materialize(_shared(suffixes, length), "suffixes")
-        if length > 1:
-            found = level.where("again").select("doc_id", "copy", "place", F.lit(length).alias("length"))
-            runs = found if runs is None else runs.union(found)
-        if length > 1 and level.isEmpty():
+        found = level.where("again").select("doc_id", "copy", "place", F.lit(length).alias("length"))
+        runs = found if runs is None else runs.union(found)
+        if level.isEmpty():
             return runs
         ahead = Window.partitionBy("doc_id", "copy").orderBy("place").rangeBetween(length, length)
         suffixes = level.withColumn("next", F.first("name").over(ahead)).where("next IS NOT NULL").select(
@@ -48,9 +47,10 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with the lines removed from ``text`` that belong to a run of two or more lines which stands
-    earlier: in a document with a smaller doc_id, or before it in the same one.  ``n_lines`` counts all lines,
-    ``n_removed_lines`` those removed, and ``longest_run`` the longest removed run (0: none).
+    """``docs`` with the lines removed from ``text`` that stand earlier, alone or in a run:
+    in a document with a smaller doc_id, or before it in the same one.  ``n_lines`` counts all lines,
+    ``n_removed_lines`` those removed, and ``longest_run`` the longest removed run (0: none).  Lines that are copies of
+    separate places are separate runs, also side by side.
 
     Blank lines neither count in runs nor go, and runs reach across them.  Null texts stay null with 0 lines,
     and rows without a doc_id stay whole.  Repeated rows are one document here: they do not remove each
@@ -58,9 +58,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     ``docs`` with one of the new names are replaced."""
     new = ["n_lines", "n_removed_lines", "longest_run"]
     runs = repeated_runs(docs).distinct()
-    # Where a run ends before the next begins, a new island of removed lines starts.
+    # Where no earlier run reaches into the next, a new island of removed lines starts.
     before = Window.partitionBy("doc_id", "copy").orderBy("place", "length").rowsBetween(Window.unboundedPreceding, -1)
-    begins = F.coalesce(F.max(F.col("place") + F.col("length")).over(before), F.lit(-1)) < F.col("place")
+    begins = F.coalesce(F.max(F.col("place") + F.col("length")).over(before), F.lit(0)) <= F.col("place")
     so_far = Window.partitionBy("doc_id", "copy").orderBy("place", "length").rowsBetween(Window.unboundedPreceding, 0)
     islands = runs.withColumn("begins", begins.cast("int")).withColumn("island", F.sum("begins").over(so_far))
     spans = islands.groupBy("doc_id", "copy", "island").agg(F.min("place").alias("low"), F.max(F.col("place") + F.col("length")).alias("high"))
