@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pickle
 import random
 
+import numpy as np
 import pytest
 
 from touchline.llm import decontamination, language_id, toxicity, url_filter
@@ -99,8 +101,27 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     docs = [(i, t, "x") for i, t in enumerate(clean)] + [(5, None, None)]
     docs += [(10 + i, f"{clean[2]} {items[i][1].upper()}!! {clean[2]}", "x") for i in range(20)]
     docs += [(40, " ".join(items[9][1].split()[:4]), "x"), (41, clean[4] + " " + items[7][1], "x")]
-    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id int, text string, leaks string"), benchmark, part_bytes=5_000)
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id int, text string, leaks string"), benchmark, part_postings=700)
     got = {r.doc_id: [x.item_id for x in r.leaks] for r in found.collect()}
     assert len(got) == len(docs)
     assert {d: x for d, x in got.items() if x} == {**{10 + i: [i] if i != 7 else [7, 102] for i in range(20)}, 41: [7, 102]}
     assert decontamination.find_leaks(spark.createDataFrame(docs[:3], "doc_id int, text string, leaks string"), benchmark.limit(0)).count() == 3
+
+
+def test_item_index_grows_with_its_postings_and_skips_no_match(monkeypatch):
+    """Many items with words of their own and some common ones; passages mix the words of two items."""
+    monkeypatch.setattr(decontamination, "AT_ONCE", 500)
+    rng = random.Random(4)
+    texts = [" ".join([f"own{i}x{k}" for k in range(rng.randint(3, 15))] + rng.choices(EN, k=8)) for i in range(1500)]
+    index = decontamination.ItemIndex(list(range(len(texts))), texts, 1 / 3)
+    assert len(pickle.dumps(index)) < 100 * sum(len(t.split()) for t in texts)
+    docs = [rng.sample(texts[i].split(), 8) + texts[i + 1].split()[:9] for i in range(0, 1400, 7)]
+    weights = np.zeros((len(index.terms), len(texts)))
+    weights[np.repeat(index.key // index.blocks, np.diff(index.postings)), index.item] = index.weight
+    term, want = [index.terms.get_indexer(d) for d in docs], set()
+    for doc, known in enumerate(term):
+        for start in range(0, len(known), index.step):
+            score = weights[np.unique(known[start:start + 2 * index.step])].sum(axis=0)
+            want |= {(doc, start, item) for item in np.flatnonzero(score >= 0.5)}
+    got = index.candidates(np.concatenate(term), np.cumsum([0, *map(len, docs)]), 0.5)
+    assert want and {g[:3] for g in got} == want and len(got) == len(want)
