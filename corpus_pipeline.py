@@ -29,9 +29,16 @@ def fresh_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leaves one document, the one with the smallest doc_id, of each group of near copies."""
+    """Leaves one document, the one with the smallest doc_id, of each group of near copies, and one row of each
+    doc_id: of different texts the one with the smallest hash."""
     groups = ngram_join.group_similar(docs, width=5, percent=80)
-    return docs.join(groups.where("component_id <> doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    left = docs.join(groups.where("component_id <> doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*columns)
+    # Only rows whose doc_id repeats are grouped, so that the other texts are not moved.
+    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    first = left.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(
+        F.min_by(F.struct(*columns), F.struct(F.xxhash64("text"), F.xxhash64(*columns))).alias("row"))
+    return left.join(repeated, "doc_id", "left_anti").select(*columns).union(first.select("row.*"))
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from corpus_pipeline import one_of_each
 from touchline.llm import embedding_dedup, line_dedup, ngram_join, substring_dedup
 from touchline.llm.components import connected_components
 
@@ -144,3 +145,10 @@ def test_components_of_paths_and_stars(spark):
     want = smallest_reachable({n for link in links for n in link}, links)
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {n: c for n, c in want.items() if n != c}
+
+
+def test_one_row_of_each_document_stays(spark):
+    text, other = (" ".join(f"{c}{i}" for i in range(30)) for c in "ab")
+    rows = [("x", 1, text), ("x", 1, text), ("x", 2, text), ("x", 3, other), (None, None, text), (None, None, text)]
+    left = one_of_each(spark, spark.createDataFrame(rows, "source string, doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, left), key=str) == sorted([rows[0], *rows[3:]], key=str)
