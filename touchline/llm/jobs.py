@@ -8,7 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import chat_format, decontamination, embedding_dedup, language_id, line_dedup, ngram_join, sentencepiece_codec, substring_dedup, toxicity, url_filter
+from touchline.llm import (chat_format, decontamination, embedding_dedup, exact_topk, fill_in_middle, language_id, line_dedup, ngram_join, sentencepiece_codec,
+                           substring_dedup, toxicity, url_filter)
 
 # Hosts and paths that are decided before the vocabulary is asked.
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -88,3 +89,17 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
     scored = toxicity.score_toxicity(docs, model, keep=["doc_id"])
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches, by inner product, of every fiftieth vector among all others."""
+    vectors = table(spark, folder, "embeddings")
+    return exact_topk.top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut and rearranged for fill-in-middle training, with digests of the rearranged text
+    and of the text read back from it."""
+    cut = fill_in_middle.fill_in_middle(table(spark, folder, "documents"), keep=["doc_id"])
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("fim_text", 256).alias("output_sha256"),
+                      F.sha2(fill_in_middle.restored(F.col("fim_text"), F.col("form")), 256).alias("restored_sha256"))
