@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from corpus_pipeline import one_of_each
+from corpus_pipeline import fresh_lines, known_language, one_of_each
 from touchline.llm import embedding_dedup, line_dedup, ngram_join, substring_dedup
 from touchline.llm.components import connected_components
 
@@ -152,3 +152,23 @@ def test_one_row_of_each_document_stays(spark):
     rows = [("x", 1, text), ("x", 1, text), ("x", 2, text), ("x", 3, other), (None, None, text), (None, None, text)]
     left = one_of_each(spark, spark.createDataFrame(rows, "source string, doc_id long, text string"), "").collect()
     assert sorted(map(tuple, left), key=str) == sorted([rows[0], *rows[3:]], key=str)
+
+
+def test_lines_of_documents_with_any_column_names(spark):
+    names = ["places", "longest", "_doc", "_all", "all", "filled", "kept", "row", "copy", "island", "name"]
+    rows = [(1, "a\nb\nc", *names), (2, "x\na\nb", *names), (3, "a\n\t\n\nb", *names), (3, "a\n\t\n\nb", *names), (4, None, *names)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
+    got = line_dedup.remove_repeated_lines(docs).collect()
+    assert sorted((r.doc_id, r.text) for r in got if r.text is not None) == [(1, "a\nb\nc"), (2, "x"), (3, "\t\n"), (3, "\t\n")]
+    assert all(r[2:2 + len(names)] == tuple(names) for r in got)
+    # Of document 3 only blank lines are left.
+    assert sorted((r.doc_id, r.text) for r in fresh_lines(spark, docs, "").collect()) == [(1, "a\nb\nc"), (2, "x"), (4, None)]
+
+
+def test_texts_in_unknown_languages_go(spark):
+    known = "the quick brown fox jumps over the lazy dog and runs away from here"
+    rows = [(i, known, "en") for i in range(5)] + [(10, "это русский текст о погоде и природе", None), (11, "1 2 3", "en"), (12, None, "en"), (13, "the brown dogs run", None), (14, "zzz", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in known_language(spark, docs, "").collect()) == [*range(5), 13, 14]
+    unlabelled = known_language(spark, docs.where("lang IS NULL"), "")
+    assert sorted(r.doc_id for r in unlabelled.collect()) == [10, 13, 14] and unlabelled.columns == docs.columns

@@ -50,3 +50,13 @@ def test_ids_and_texts_equal_the_library(spark):
     assert all(codec.decode(got[i]) == library.decode(got[i]) for i in got)
     digests = sentencepiece_codec.token_digests(docs, model_file).withColumn("want", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
     assert digests.where("want <> decoded_sha256 AND NOT contains(text, '▁')").count() == 0
+
+
+def test_batches_without_new_words(spark):
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    for texts in ([None, ""], ["hello world"], ["hello world"], ["hello", "x" * 60]):
+        docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+        assert [r.ids for r in sentencepiece_codec.tokenize(docs, model_file).collect()] == [library.encode(t or "") for t in texts]
+    codec = sentencepiece_codec.Codec(model_file)
+    assert codec.round_trip(["hello world"]) == codec.round_trip(["hello world"]) and codec.round_trip([]) == []

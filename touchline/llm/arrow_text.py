@@ -85,19 +85,24 @@ class Windows:
 
 
 def add_columns(df: DataFrame, fields: list[StructField], compute: Callable[[pa.RecordBatch], list],
-                text: str = "text", keep: list[str] | None = None) -> DataFrame:
+                text: str = "text", keep: list[str] | None = None, finish: Callable[[], None] = lambda: None) -> DataFrame:
     """``df`` (or its columns ``keep``) with the columns ``fields``, which ``compute`` returns for each
-    piece of a batch.  A column of ``df`` with the name of a new one is replaced."""
+    piece of a batch.  A column of ``df`` with the name of a new one is replaced.  ``finish`` runs at the end of
+    each task, to let go of what the process, which outlives it, need not keep."""
     new = {f.name for f in fields}
     kept = [c for c in (df.columns if keep is None else keep) if c not in new]
     read = list(dict.fromkeys([*kept, text]))
     schema = StructType([*(df.schema[c] for c in kept), *fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in slices(batch, text):
-                columns = [piece.column(c) for c in kept]
-                yield pa.RecordBatch.from_arrays([*columns, *(c if isinstance(c, pa.Array) else pa.array(c) for c in compute(piece))],
-                                                 names=schema.names)
+        try:
+            for batch in batches:
+                for piece in slices(batch, text):
+                    columns = [piece.column(c) for c in kept]
+                    yield pa.RecordBatch.from_arrays([*columns, *(c if isinstance(c, pa.Array) else pa.array(c) for c in compute(piece))],
+                                                     names=schema.names)
+        finally:
+            finish()
+            pa.default_memory_pool().release_unused()
 
     return df.select(*(f"`{c}`" for c in read)).mapInArrow(run, schema)

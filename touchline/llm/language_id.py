@@ -22,7 +22,8 @@ from touchline.session import materialize
 
 LONGEST = 5
 UNDETERMINED = "und"
-REMEMBERED = 400_000  # unseen words whose scores a task keeps
+FAMILIAR = 4  # size from which a known n-gram makes a word familiar
+REMEMBERED = 100_000  # unseen words whose scores a task keeps
 
 
 def letters_of(flat: pa.Array) -> pa.Array:
@@ -43,38 +44,39 @@ class LanguageModel:
     languages: list[str]
     tables: list[dict[str, int]]  # by n-gram length; the words at 0
     values: np.ndarray
-    seen: dict[str, int] = field(default_factory=dict)
+    seen: dict[str, tuple[np.ndarray, bool]] = field(default_factory=dict)
 
-    def unseen(self, word: str) -> np.ndarray:
+    def unseen(self, word: str) -> tuple[np.ndarray, bool]:
         for n in range(LONGEST, 0, -1):
             table = self.tables[n]
             if known := [i for g in ngrams(word, n) if (i := table.get(g)) is not None]:
-                return self.values[known].mean(axis=0)
-        return np.zeros(len(self.languages), np.float32)
+                return self.values[known].mean(axis=0), n >= FAMILIAR
+        return np.zeros(len(self.languages), np.float32), False
 
-    def scores(self, different: list[str]) -> np.ndarray:
-        out = np.zeros((len(different), len(self.languages)), np.float32)
+    def scores(self, different: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's scores by language, and whether the word or a long n-gram of it is known."""
+        out, familiar = np.zeros((len(different), len(self.languages)), np.float32), np.zeros(len(different), bool)
         known = self.tables[0]
         for k, word in enumerate(different):
             i = known.get(word)
             if i is not None:
-                out[k] = self.values[i]
+                out[k], familiar[k] = self.values[i], True
             elif word:
                 found = self.seen.get(word)
                 if found is None:
                     found = self.unseen(word)
                     if len(self.seen) < REMEMBERED:
                         self.seen[word] = found
-                out[k] = found
-        return out
+                out[k], familiar[k] = found
+        return out, familiar
 
-    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """The language of each text, and the share of certainty from 0 to 1."""
+    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The language of each text, the share of certainty from 0 to 1, and the share of familiar words."""
         flat, offsets = words(texts)
         different, place = distinct_words(flat)
         plain = letters_of(different).to_pylist()
         counted = np.fromiter(map(bool, plain), bool, len(plain))[place].astype(np.float64)
-        each = self.scores(plain)
+        each, familiar = self.scores(plain)
         upto = lambda v: np.concatenate([[0.0], np.cumsum(v)])
         total = np.stack([np.diff(upto(each[place, j].astype(np.float64))[offsets]) for j in range(len(self.languages))], axis=1)
         n = np.diff(upto(counted)[offsets])
@@ -83,7 +85,8 @@ class LanguageModel:
         certain = np.exp((mean - mean.max(axis=1, keepdims=True)) * np.minimum(n, 10)[:, None])
         best = mean.argmax(axis=1)
         score = certain[np.arange(len(best)), best] / certain.sum(axis=1)
-        return [self.languages[b] if k else UNDETERMINED for b, k in zip(best, n)], np.where(n > 0, score, 0.0)
+        share = np.where(n > 0, (np.diff(upto(familiar[place].astype(np.float64))[offsets]) + 1) / (n + 1), 0.0)
+        return [self.languages[b] if k else UNDETERMINED for b, k in zip(best, n)], np.where(n > 0, score, 0.0), share
 
 
 def with_ngrams(known: DataFrame) -> DataFrame:
@@ -133,15 +136,18 @@ def train(labelled: DataFrame, max_documents: int = 5_000, max_entries: int = 10
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, keep: list[str] | None = None) -> DataFrame:
-    """``docs`` (or its columns ``keep``) with ``lang_pred`` and ``score``.  A null text, or one without a
-    letter, is ``und`` with score 0; so is every text when there is no model.  Rows are judged one by
-    one, so repeated rows stay; of equally good languages the first by name is taken."""
+    """``docs`` (or its columns ``keep``) with ``lang_pred``, ``score`` and ``familiar``, the share of words that
+    are known or hold a known n-gram of FAMILIAR characters or more: near 0 for a language that was never learned,
+    unless the text is short, as one familiar word is added to each.
+    A null text, or one without a letter, is ``und`` with 0 for both; so is every text when there is no model.
+    Rows are judged one by one, so repeated rows stay; of equally good languages the first by name is taken."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def compute(piece: pa.RecordBatch) -> list:
         if shared.value is None:
-            return [pa.array([UNDETERMINED] * piece.num_rows, pa.string()), np.zeros(piece.num_rows)]
-        lang, score = shared.value.predict(piece.column("text"))
-        return [pa.array(lang, pa.string()), score]
+            return [pa.array([UNDETERMINED] * piece.num_rows, pa.string()), np.zeros(piece.num_rows), np.zeros(piece.num_rows)]
+        lang, *shares = shared.value.predict(piece.column("text"))
+        return [pa.array(lang, pa.string()), *shares]
 
-    return add_columns(docs, [StructField("lang_pred", StringType()), StructField("score", DoubleType())], compute, keep=keep)
+    fields = [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("familiar", DoubleType())]
+    return add_columns(docs, fields, compute, keep=keep, finish=lambda: shared.value and shared.value.seen.clear())

@@ -65,17 +65,18 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     islands = runs.withColumn("begins", begins.cast("int")).withColumn("island", F.sum("begins").over(so_far))
     spans = islands.groupBy("doc_id", "copy", "island").agg(F.min("place").alias("low"), F.max(F.col("place") + F.col("length")).alias("high"))
     gone = spans.groupBy("doc_id", "copy").agg(
-        F.flatten(F.collect_list(F.sequence("low", F.col("high") - 1))).alias("places"), F.max(F.col("high") - F.col("low")).alias("longest")).select(
-        F.col("doc_id").alias("_doc"), F.col("copy").alias("_copy"), "places", "longest")
-    own = docs.drop(*new)
-    joined = own.join(gone, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_copy")), "left")
+        F.flatten(F.collect_list(F.sequence("low", F.col("high") - 1))).alias("places"), F.max(F.col("high") - F.col("low")).alias("longest"))
+    # The columns of docs stay together in one, so that their names do not matter here.
+    own = [c for c in docs.columns if c not in new]
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in own)).alias("row"))
+    joined = rows.join(gone, (F.col("row.doc_id") == F.col("doc_id")) & (F.xxhash64("row.text") == F.col("copy")), "left")
     # Numbered lines, so that blank ones can be left out of the places and still be kept.
-    numbered = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("line"), x.alias("text"), (F.trim(x) != "").alias("filled")))
-    split = joined.withColumn("_all", F.when(F.col("places").isNotNull(), numbered)).withColumn("_filled", F.filter("_all", lambda s: s["filled"]))
-    goes = F.transform("places", lambda p: F.get("_filled", p)["line"])
-    split = split.withColumn("_kept", F.array_except(F.col("_all.line"), goes))
-    text = F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join(F.transform("_kept", lambda i: F.get("_all", i)["text"]), "\n"))
+    numbered = F.transform(F.split("row.text", "\n"), lambda x, i: F.struct(i.alias("line"), x.alias("text"), (F.trim(x) != "").alias("filled")))
+    split = joined.withColumn("all", F.when(F.col("places").isNotNull(), numbered)).withColumn("filled", F.filter("all", lambda s: s["filled"]))
+    goes = F.transform("places", lambda p: F.get("filled", p)["line"])
+    split = split.withColumn("kept", F.array_except(F.col("all.line"), goes))
+    text = F.when(F.col("places").isNull(), F.col("row.text")).otherwise(F.array_join(F.transform("kept", lambda i: F.get("all", i)["text"]), "\n"))
     return split.select(
-        *(text.alias("text") if c == "text" else F.col(f"`{c}`") for c in own.columns),
-        F.coalesce(F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1, F.lit(0)).cast("long").alias("n_lines"),
+        *(text.alias("text") if c == "text" else F.col("row").getField(c).alias(c) for c in own),
+        F.coalesce(F.length("row.text") - F.length(F.replace("row.text", F.lit("\n"))) + 1, F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.size("places"), F.lit(0)).cast("long").alias("n_removed_lines"), F.coalesce("longest", F.lit(0)).cast("long").alias("longest_run"))

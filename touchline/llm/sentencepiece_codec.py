@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, Stru
 from touchline.llm.arrow_text import add_columns
 
 SPACE = "▁"
-REMEMBERED = 500_000  # runs that a task keeps
+REMEMBERED = 100_000  # runs that a task keeps
 SHORT = 48  # runs of more characters are merged one by one and not kept
 CHARACTERS = 0x110000
 SYMBOLS = CHARACTERS + (1 << 20)
@@ -96,6 +96,8 @@ class Codec:
 
     def merge_all(self, runs: list[str]) -> list[list[int]]:
         """``merge`` for many short runs together: each step takes the best pair of every run's agenda."""
+        if not runs:
+            return []
         out: list[list[int]] = [[]] * len(runs)
         symbol = np.frombuffer("".join(runs).encode("utf-32-le"), np.uint32).astype(np.int64)
         owner = np.repeat(np.arange(len(runs)), np.fromiter(map(len, runs), np.int64, len(runs)))
@@ -162,7 +164,7 @@ def _encoded(docs: DataFrame, model_file: str, fields: list[StructField], column
     docs.sparkSession.sparkContext.addFile(model_file)
     name = model_file.rstrip("/").rsplit("/", 1)[-1]
     return add_columns(docs, fields, lambda piece: columns(
-        codec_of(name).round_trip([t or "" for t in piece.column("text").to_pylist()])), keep=keep)
+        codec_of(name).round_trip([t or "" for t in piece.column("text").to_pylist()])), keep=keep, finish=lambda: codec_of(name).known.clear())
 
 
 def tokenize(docs: DataFrame, model_file: str, keep: list[str] | None = None) -> DataFrame:
