@@ -14,16 +14,24 @@ from pyspark.sql import functions as F
 from touchline.llm import decontamination, language_id, line_dedup, ngram_join, sentencepiece_codec
 from touchline.session import materialize
 
+# Share of familiar words below which a text is in no language that the labels name.  Of held-out documents none
+# had less than 0.87; texts in other scripts have none but the one that is added.
+FAMILIAR_FROM = 0.2
+
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without any letter, so without a language; the model learns from their own labels."""
-    found = language_id.identify(docs, language_id.train(docs))
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*(f"`{c}`" for c in docs.columns))
+    """Drops documents without any letter, and those whose words are nearly all unlike the languages that the
+    documents' own labels teach.  Without any label only the letters count."""
+    model = language_id.train(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\pL"))
+    found = language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
+    return found.where(F.col("familiar") >= FAMILIAR_FROM).select(*(f"`{c}`" for c in docs.columns))
 
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Removes runs of lines that stand earlier, and documents of which nothing is left; n_chars follows."""
-    found = line_dedup.remove_repeated_lines(docs).where("n_removed_lines = 0 OR trim(text) <> ''")
+    found = line_dedup.remove_repeated_lines(docs).where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S"))
     return found.select(*(F.when(F.col("n_removed_lines") > 0, F.length("text")).otherwise(F.col(c)).cast(docs.schema[c].dataType).alias(c)
                           if c == "n_chars" else F.col(f"`{c}`") for c in docs.columns))
 
