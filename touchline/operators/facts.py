@@ -124,37 +124,49 @@ def merge_player_fact(fact: DataFrame, totals: DataFrame) -> DataFrame:
     return merge_latest(fact.select(*PLAYER_FACT_COLUMNS), with_ratios(totals), PLAYER_FACT_KEY)
 
 
+def running_player_totals(player_stats: DataFrame) -> DataFrame:
+    """Each player's totals over the rows stored so far, for every day on which the player got new ones:
+    (player_name, day, appearances, goals, penalties)."""
+    daily = (player_stats.where(F.col("player").isNotNull()).groupBy(F.col("player").alias("player_name"), F.col("loaded_on").alias("day"))
+             .agg(F.sum("appearances").alias("appearances"), F.sum("goals").alias("goals"), F.sum("penalties").alias("penalties")))
+    so_far = Window.partitionBy("player_name").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select("player_name", "day", *(F.sum(c).over(so_far).alias(c) for c in ("appearances", "goals", "penalties")))
+
+
+def player_fact_spans(totals: DataFrame, player_dim: DataFrame) -> DataFrame:
+    """Every state of every player fact row: the fact's columns, ``valid_from`` and ``valid_to`` (NULL: still valid).
+
+    On each day the rollup holds, for every member, its current team and position with the totals of that day, and
+    the merge overwrites that key.  So each running total belongs to the version valid on its day, and stays in the
+    fact until the same key is overwritten.  The fact of any day is one filter (``fact_as_of``).  Totals meet
+    versions inside one window per name, which holds one row per delivery day and version at most."""
+    key = F.struct("player_id", F.col("curr_team_id").alias("team_id"), F.col("curr_pos_id").alias("pos_id"))
+    versions = player_dim.select("player_name", F.col("valid_from").alias("day"), F.lit(0).alias("kind"), key.alias("key"))
+    upto = Window.partitionBy("player_name").orderBy("day", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    states = (versions.unionByName(totals.withColumn("kind", F.lit(1)), allowMissingColumns=True)
+              .withColumn("key", F.last("key", ignorenulls=True).over(upto)).where("kind = 1 AND key IS NOT NULL"))
+    overwritten = F.lead("day").over(Window.partitionBy(*PLAYER_FACT_KEY).orderBy("day"))
+    rows = states.select("key.*", "appearances", "goals", "penalties", "day").withColumn("valid_to", overwritten)
+    spans = rows.withColumn("goals_per_appearance", safe_ratio("goals", "appearances")).withColumn("penalties_ratio", safe_ratio("penalties", "goals"))
+    return spans.select(*PLAYER_FACT_COLUMNS, F.col("day").alias("valid_from"), "valid_to")
+
+
+def fact_as_of(spans: DataFrame, day=None) -> DataFrame:
+    """The player fact as it stood after ``day`` (default: now)."""
+    if day is None:
+        return spans.where("valid_to IS NULL").select(*PLAYER_FACT_COLUMNS)
+    day = F.lit(day).cast("date")
+    return spans.where((F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day))).select(*PLAYER_FACT_COLUMNS)
+
+
+def mark_current(fact: DataFrame, player_dim: DataFrame, day) -> DataFrame:
+    """``fact`` with ``is_current``: whether the player's version valid on ``day`` has the row's team and position."""
+    day = F.lit(day).cast("date")
+    valid = player_dim.where((F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day))).select(
+        "player_id", F.col("curr_team_id").alias("team_id"), F.col("curr_pos_id").alias("pos_id"), F.lit(True).alias("is_current"))
+    return fact.join(valid, PLAYER_FACT_KEY, "left").withColumn("is_current", F.coalesce("is_current", F.lit(False)))
+
+
 def player_fact_history(player_stats: DataFrame, player_dim: DataFrame) -> DataFrame:
-    """The player fact after merging every delivery day's rollup in order, in one pass.
-
-    On each day the rollup holds, for every member, its current key with the totals of all
-    rows stored so far.  A key therefore ends with the totals as of the last day it was
-    current: for a closed version that is every row stored before the version's valid_to,
-    for a current one every row.  If a key was current in several versions (a move away and
-    back) the latest version counts.  Running totals per name are matched to version ends
-    with an as-of lookup inside one window per name, so no pairs of rows are formed.
-    """
-    rows = player_stats.where(F.col("player").isNotNull())
-    daily = (rows.groupBy(F.col("player").alias("player_name"), F.col("loaded_on").alias("t"))
-             .agg(F.sum("appearances").alias("a"), F.sum("goals").alias("g"), F.sum("penalties").alias("p")))
-    by_name = Window.partitionBy("player_name").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
-    running = daily.select(
-        "player_name", "t", F.lit(1).alias("kind"),
-        F.struct(F.sum("a").over(by_name).alias("appearances"), F.sum("g").over(by_name).alias("goals"),
-                 F.sum("p").over(by_name).alias("penalties")).alias("totals"),
-        F.lit(None).cast("bigint").alias("player_id"), F.lit(None).cast("bigint").alias("team_id"),
-        F.lit(None).cast("int").alias("pos_id"))
-    # Version ends; a current version ends after every stored row.
-    ends = player_dim.select(
-        "player_name", F.coalesce("valid_to", F.lit("9999-12-31").cast("date")).alias("t"),
-        F.lit(0).alias("kind"), F.lit(None).alias("totals"), "player_id",
-        F.col("curr_team_id").alias("team_id"), F.col("curr_pos_id").alias("pos_id"))
-    # Ends sort before rows of the same day: a version closed on day t saw only rows before t.
-    asof = Window.partitionBy("player_name").orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    matched = (ends.unionByName(running, allowMissingColumns=False)
-               .withColumn("seen", F.last("totals", ignorenulls=True).over(asof))
-               .where(F.col("kind") == 0)
-               .where(F.col("seen").isNotNull()))
-    latest = (matched.groupBy(*PLAYER_FACT_KEY)
-              .agg(F.max_by("seen", "t").alias("seen")))
-    return with_ratios(latest.select(*PLAYER_FACT_KEY, "seen.appearances", "seen.goals", "seen.penalties"))
+    """The player fact after merging every delivery day's rollup in order, in one pass."""
+    return fact_as_of(player_fact_spans(running_player_totals(player_stats), player_dim))

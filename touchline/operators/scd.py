@@ -34,7 +34,7 @@ from touchline.schemas import PLAYER_DIM, PLAYER_DIM_COLUMNS
 
 FAR_FUTURE = "9999-12-31"
 
-# Type of the top-row struct kept per player between loads (see _top_row_order).
+# Type of the top-row struct kept per player between loads (see top_row_order).
 TOP_ROW_DDL = ("struct<a_null:boolean,neg_app:bigint,t_null:boolean,t_key:string,p_null:boolean,p_key:string,"
                "j_null:boolean,j_key:int,team:string,position:string,jersey_no:int>")
 
@@ -44,7 +44,7 @@ def as_date(day) -> datetime.date:
     return day if isinstance(day, datetime.date) else datetime.date.fromisoformat(str(day))
 
 
-def _top_row_order() -> Column:
+def top_row_order() -> Column:
     """Struct whose minimum is the top row (see module docstring), carrying the row's fields."""
     return F.struct(
         F.col("appearances").isNull().alias("a_null"),
@@ -69,7 +69,7 @@ def snapshot(player_stats: DataFrame, teams: DataFrame, positions: DataFrame, da
     rows = player_stats.where(F.col("player").isNotNull())
     if day is not None:
         rows = rows.where(F.col("loaded_on") <= F.lit(day).cast("date"))
-    tops = (rows.groupBy(F.col("player").alias("player_name")).agg(F.min(_top_row_order()).alias("top"))
+    tops = (rows.groupBy(F.col("player").alias("player_name")).agg(F.min(top_row_order()).alias("top"))
             .select("player_name", F.col("top.team").alias("top_team"),
                     F.col("top.position").alias("top_position"), F.col("top.jersey_no").alias("jersey_no")))
     return (_resolve(tops, teams, positions).where("present")
@@ -85,16 +85,21 @@ def snapshot_events(player_stats: DataFrame, teams: DataFrame, positions: DataFr
     """
     rows = player_stats.where(F.col("player").isNotNull())
     daily = rows.groupBy(F.col("player").alias("player_name"), F.col("loaded_on").alias("day")) \
-        .agg(F.min(_top_row_order()).alias("best"))
+        .agg(F.min(top_row_order()).alias("best"))
     if prior_tops is not None:
         seed = prior_tops.select("player_name", F.lit(None).cast("date").alias("day"), F.col("top").alias("best"))
         daily = seed.unionByName(daily)
     upto = Window.partitionBy("player_name").orderBy(F.col("day").asc_nulls_first()) \
         .rowsBetween(Window.unboundedPreceding, 0)
-    running = (daily.withColumn("top", F.min("best").over(upto)).where(F.col("day").isNotNull())
-               .select("player_name", "day", "top", F.col("top.team").alias("top_team"),
-                       F.col("top.position").alias("top_position"), F.col("top.jersey_no").alias("jersey_no")))
-    return (_resolve(running, teams, positions)
+    running = daily.withColumn("top", F.min("best").over(upto)).where(F.col("day").isNotNull())
+    return resolve_tops(running, teams, positions)
+
+
+def resolve_tops(tops: DataFrame, teams: DataFrame, positions: DataFrame) -> DataFrame:
+    """Snapshot changes from the top rows (player_name, day, top)."""
+    named = tops.select("player_name", "day", "top", F.col("top.team").alias("top_team"),
+                        F.col("top.position").alias("top_position"), F.col("top.jersey_no").alias("jersey_no"))
+    return (_resolve(named, teams, positions)
             .select("player_name", "day", F.col("team_id").cast("bigint"), F.col("pos_id").cast("int"),
                     "jersey_no", "present", "top"))
 
