@@ -635,15 +635,19 @@ FROM player_feed
 """
 
 DAILY_CSV_COUNTS_SQL = _q(_PLAYER_CTES, """
-SELECT delivery_day, 'match_results' AS table_name, count(*) AS staged,
-       (SELECT count(*) FROM match_results m WHERE m.delivery_day = v.delivery_day) AS inserted
-FROM valid_lines v GROUP BY 1
-UNION ALL
-SELECT feed_date, 'player_stats', count(*), (SELECT count(*) FROM player_stats s WHERE s.loaded_on = p.feed_date)
-FROM player_feed p GROUP BY 1
-UNION ALL
-SELECT feed_date, 'points_table', count(*), (SELECT count(*) FROM points_table s WHERE s.loaded_on = p.feed_date)
-FROM standings_feed p GROUP BY 1""")
+SELECT d.delivery_day, t.table_name, count(l.kind) FILTER (l.kind = 'staged') AS staged,
+       count(l.kind) FILTER (l.kind = 'stored') AS inserted
+FROM (SELECT strptime(right(file_name, 12)[:8], '%Y%m%d')::DATE AS delivery_day FROM match_feed
+      UNION SELECT feed_date FROM player_feed UNION SELECT feed_date FROM standings_feed) d
+CROSS JOIN (VALUES ('match_results'), ('player_stats'), ('points_table')) t(table_name)
+LEFT JOIN (
+  SELECT 'match_results' AS table_name, delivery_day, 'staged' AS kind FROM valid_lines
+  UNION ALL SELECT 'match_results', delivery_day, 'stored' FROM match_results
+  UNION ALL SELECT 'player_stats', feed_date, 'staged' FROM player_feed
+  UNION ALL SELECT 'player_stats', loaded_on, 'stored' FROM player_stats
+  UNION ALL SELECT 'points_table', feed_date, 'staged' FROM standings_feed
+  UNION ALL SELECT 'points_table', loaded_on, 'stored' FROM points_table) l USING (table_name, delivery_day)
+GROUP BY 1, 2""")
 
 DAILY_STEP_COUNTS_SQL = _q(_PLAYER_CTES, """
 SELECT d AS run_day, 'player_dim' AS step,
