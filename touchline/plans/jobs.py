@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions import safe_ratio, score_goals, trimmed_int
 from touchline.operators import constraints, dimensions, facts, ingest, quality, reports, scd, validation
-from touchline.plans.warehouse import Warehouse
+from touchline.plans.warehouse import MATCH_TABLES, PLAYER_TABLES, Warehouse, stored_tables
 from touchline.session import materialize, scratch_dir
 from touchline.sources.feeds import Feeds
 
@@ -168,10 +168,7 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOF
 def match_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match fact after every delivery day's delta append, published with the date
     dimension it needs and the rejected rows, after its keys were checked."""
-    wh = _wh(spark, data_dir)
-    tables = {"match_fact": wh.match_fact, "date_dim": wh.date_dim, "team_dim": wh.team_dim,
-              "stadium_dim": wh.stadium_dim, "match_rejects": facts.match_rejects(wh.match_results, wh.team_dim)}
-    return _publish(spark, tables)["match_fact"]
+    return _publish(spark, stored_tables(_feeds(spark, data_dir), *MATCH_TABLES, "match_rejects"))["match_fact"]
 
 
 def match_reject_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,9 +298,7 @@ def scd_initial_load(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF)
 def scd_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type-6 player dimension after every delivery day's snapshot, published after its
     keys were checked."""
-    wh = _wh(spark, data_dir)
-    tables = {"player_dim": wh.player_dim, "team_dim": wh.team_dim, "pos_dim": wh.pos_dim}
-    return _publish(spark, tables)["player_dim"]
+    return _publish(spark, stored_tables(_feeds(spark, data_dir), *PLAYER_TABLES))["player_dim"]
 
 
 class _LastDay:
@@ -406,10 +401,8 @@ def safe_ratio_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player fact after every day's merge of fresh totals, published after its key was
-    checked."""
-    wh = _wh(spark, data_dir)
-    tables = {"player_fact": wh.player_fact, "player_dim": wh.player_dim, "team_dim": wh.team_dim,
-              "pos_dim": wh.pos_dim}
+    checked.  The merged fact of each day is stored too, as rows with the days on which they were valid."""
+    tables = stored_tables(_feeds(spark, data_dir), *PLAYER_TABLES, "player_fact_history", "player_fact")
     return _publish(spark, tables)["player_fact"]
 
 
@@ -459,7 +452,8 @@ def daily_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def etl_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run log of a full warehouse load: every step with status, rows and error text."""
+    """The run log of a full warehouse load: one dated entry for each step of each day's run, and those of the load
+    as a whole, with status, rows and error text."""
     from touchline.plans.daily import backfill
     store, _ = backfill(spark, _feeds(spark, data_dir))
     return store.log()

@@ -11,6 +11,7 @@ later plans short.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,3 +93,29 @@ class Warehouse:
     @cached_property
     def player_fact(self) -> DataFrame:
         return facts.player_fact_history(self.player_stats, self.player_dim)
+
+
+def stored_tables(feeds: Feeds, *names: str) -> dict[str, DataFrame | Callable[[dict], DataFrame]]:
+    """How to build the named warehouse tables over all delivery days, for ``publish_tables``: in the order of their
+    dependencies, each from the stored copies of those before it.  A table's own needs must be named as well."""
+    first = scd.empty_dimension(feeds.match_feed.sparkSession)
+    known = {
+        "stadium_dim": dimensions.stadium_dim(feeds.stadium_list),
+        "match_results": ingest.operational_matches(feeds.match_feed),
+        "player_stats": ingest.operational_player_stats(feeds.player_feed),
+        "points_table": ingest.operational_standings(feeds.standings_feed),
+        "team_dim": lambda t: dimensions.team_dim(t.get("points_table", ingest.operational_standings(feeds.standings_feed)), feeds.stadium_list),
+        "pos_dim": lambda t: dimensions.pos_dim(t["player_stats"]),
+        "date_dim": lambda t: dimensions.date_dim(t["match_results"]),
+        "snapshot_events": lambda t: scd.snapshot_events(t["player_stats"], t["team_dim"], t["pos_dim"]),
+        "player_dim": lambda t: scd.extend_history(first, t["snapshot_events"]),
+        "player_fact_history": lambda t: facts.player_fact_spans(facts.running_player_totals(t["player_stats"]), t["player_dim"]),
+        "player_fact": lambda t: facts.fact_as_of(t["player_fact_history"]),
+        "match_fact": lambda t: facts.match_fact_history(t["match_results"], t["team_dim"]),
+        "match_rejects": lambda t: facts.match_rejects(t["match_results"], t["team_dim"]),
+    }
+    return {name: table for name, table in known.items() if name in names}
+
+
+PLAYER_TABLES = ("player_stats", "team_dim", "pos_dim", "snapshot_events", "player_dim")
+MATCH_TABLES = ("stadium_dim", "match_results", "team_dim", "date_dim", "match_fact")
