@@ -172,3 +172,9 @@ def test_texts_in_unknown_languages_go(spark):
     assert sorted(r.doc_id for r in known_language(spark, docs, "").collect()) == [*range(5), 13, 14]
     unlabelled = known_language(spark, docs.where("lang IS NULL"), "")
     assert sorted(r.doc_id for r in unlabelled.collect()) == [10, 13, 14] and unlabelled.columns == docs.columns
+
+
+@pytest.mark.parametrize("vectors", [10_000, 1_000_000])
+def test_near_vectors_meet_in_tables_of_any_size(vectors):
+    filters = embedding_dedup.CapFilters.for_recall(64, vectors, 0.93, 0.985)
+    assert filters.size ** 2 >= vectors and filters.met(0.93, pairs=1000, seed=5) >= 0.975

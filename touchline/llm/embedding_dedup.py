@@ -38,12 +38,43 @@ class CapFilters:
         reach = (left + 1) * (right + 1) <= each
         self.left, self.right = left[reach], right[reach]
 
+    def _highest(self, sums: np.ndarray) -> np.ndarray:
+        """The words with each row's ``each`` highest sums, best first."""
+        top = np.argpartition(-sums, self.each - 1, axis=1)[:, :self.each]
+        return np.take_along_axis(top, np.argsort(-np.take_along_axis(sums, top, axis=1), axis=1), axis=1)
+
+    @classmethod
+    def for_recall(cls, dim: int, vectors: int, least: float, recall: float) -> CapFilters:
+        """Filters for so many vectors, of which each passes as many as it takes for the wanted share of pairs with
+        a cosine of ``least`` to meet in one.  There are so many filters that unrelated vectors meet a few times at
+        most, however many vectors there are; so near pairs need more filters each as the table grows."""
+        each = 20
+        while True:
+            filters = cls(dim, max(100_000, vectors * each // 4), each)
+            if filters.met(least) >= recall:
+                return filters
+            each = each * 6 // 5
+
+    def met(self, cosine: float, pairs: int = 2000, seed: int = 1) -> float:
+        """The share of random pairs with the given cosine that pass a common filter."""
+        if not self.books:
+            return 1.0
+        rng, found, piece = np.random.default_rng(seed), 0, max(1, min(pairs, 10_000_000 // self.size))
+        dim = self.halves[1].stop
+        for start in range(0, pairs, piece):
+            x, away = rng.standard_normal((2, min(piece, pairs - start), dim))
+            x /= np.linalg.norm(x, axis=1, keepdims=True)
+            away -= (away * x).sum(axis=1, keepdims=True) * x
+            y = cosine * x + (1 - cosine ** 2) ** 0.5 * away / np.linalg.norm(away, axis=1, keepdims=True)
+            found += sum(bool(np.intersect1d(a, b).size) for a, b in zip(self.passed(x), self.passed(y)))
+        return found / pairs
+
     def passed(self, unit: np.ndarray) -> np.ndarray:
         """The sorted numbers of the filters that each unit vector passes, a row for each."""
         if not self.books:
             return np.zeros((len(unit), 1), np.int64)
         sums = [unit[:, h] @ b.T for h, b in zip(self.halves, self.books)]
-        best = [np.argsort(-s, axis=1)[:, :self.each] for s in sums]
+        best = [self._highest(s) for s in sums]
         top = [np.take_along_axis(s, b, axis=1) for s, b in zip(sums, best)]
         chosen = np.argsort(-(top[0][:, self.left] + top[1][:, self.right]), axis=1)[:, :self.each]
         number = best[0][:, self.left] * self.size + best[1][:, self.right]
@@ -109,12 +140,13 @@ def _new_group(table: pa.Table) -> np.ndarray:
     return np.any([np.diff(table.column(k).to_numpy()) != 0 for k in KEYS], axis=0)
 
 
-def link_vectors(vectors: DataFrame, least: float = 0.93, each: int = 20) -> DataFrame:
+def link_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0.985) -> DataFrame:
     """One row per ``vec_id``: ``n_links``, the other vectors with the same label and a cosine of ``least`` or
     more that the filters find, ``component_id``, the smallest vec_id reachable by links, and ``kept``, whether
     that is the vector itself.
 
-    Nearly all links are found; none is below ``least``.  Vectors that are null, zero, or hold nulls or values
+    Of links at the limit about the share ``recall`` is found, however large the table is, and of closer ones more;
+    none is below ``least``.  Vectors that are null, zero, or hold nulls or values
     that are not finite, and those without a label, link with nothing.  Equal vectors are compared once and
     counted fully.  Of rows with the same vec_id the first by label, then embedding, counts; rows without an id
     give one row without links."""
@@ -125,7 +157,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, each: int = 20) -> Dat
     classes = materialize(usable.groupBy("label", "v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
     facts = []
     for dim, count in sorted(tuple(r) for r in classes.groupBy(F.size("v")).count().collect()):
-        facts.append(_links_of(classes.where(F.size("v") == dim), dim, count, least, each))
+        facts.append(_links_of(classes.where(F.size("v") == dim), dim, count, least, recall))
     empty = classes.sparkSession.createDataFrame([], "id long, other long, links long")
     found = materialize(_union([empty, *facts]), "vector-links")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
@@ -145,10 +177,9 @@ def _union(tables: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _links_of(classes: DataFrame, dim: int, count: int, least: float, each: int) -> DataFrame:
-    """Link counts and spanning links of vectors of one length.  There are so many filters that unrelated
-    vectors meet a few times at most, however many vectors there are."""
-    filters = CapFilters(dim, max(100_000, count * each // 4), each)
+def _links_of(classes: DataFrame, dim: int, count: int, least: float, recall: float) -> DataFrame:
+    """Link counts and spanning links of vectors of one length."""
+    filters = CapFilters.for_recall(dim, count, least, recall)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
