@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from touchline.plans import duckdb_sql as q
-from touchline.plans import jobs
+from touchline.plans import jobs, season_jobs
 
 CASES = [
     (jobs.match_feed_validation, q.MATCH_FEED_VALIDATION_SQL),
@@ -57,6 +57,11 @@ CASES = [
     (jobs.report_sale_candidates, q.SALE_CANDIDATES_SQL),
     (jobs.report_player_of_season, q.PLAYER_OF_SEASON_SQL),
     (jobs.check_scd_history, q.HISTORY_PROBLEMS_SQL),
+    (season_jobs.clean_match_results, q.CLEAN_MATCH_RESULTS_SQL),
+    (season_jobs.league_table_by_matchday, q.LEAGUE_TABLE_BY_MATCHDAY_SQL),
+    (season_jobs.player_season_totals, q.PLAYER_SEASON_TOTALS_SQL),
+    (season_jobs.match_line_outcomes, q.MATCH_LINE_OUTCOMES_SQL),
+    (season_jobs.match_fact_rejects_by_day, q.MATCH_FACT_REJECTS_BY_DAY_SQL),
 ]
 
 

@@ -700,3 +700,58 @@ FROM (
   FROM match_fact WHERE home_goals_scored IS NOT NULL AND away_goals_scored IS NOT NULL) p
 LEFT JOIN team_dim a ON a.team_id = p.team_a_id LEFT JOIN team_dim b ON b.team_id = p.team_b_id
 GROUP BY 1, 2, 3, 4""")
+
+CLEAN_MATCH_RESULTS_SQL = """
+WITH lines AS (
+  SELECT coalesce(CASE WHEN regexp_full_match(match_date, '[0-9]{2}-(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{4}')
+                       THEN try_strptime(match_date, '%d-%b-%Y') END,
+                  CASE WHEN regexp_full_match(match_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(match_date, '%Y-%m-%d') END)::DATE AS day,
+         lower(trim(home_team)) AS home, lower(trim(away_team)) AS away, (loaded_at, file_name, line_no) AS sent,
+         CASE WHEN regexp_full_match(trim(result, ' '), '[0-9]+:[0-9]+') THEN trim(result, ' ') END AS score
+  FROM match_feed),
+goals AS (SELECT *, split_part(score, ':', 1)::INT AS hg, split_part(score, ':', 2)::INT AS ag FROM lines),
+names AS (SELECT lower(trim(team)) AS team, max(trim(team)) AS name FROM standings_feed WHERE team IS NOT NULL GROUP BY 1)
+SELECT day AS match_date, h.name AS home_team, a.name AS away_team, arg_max(hg, sent) FILTER (score IS NOT NULL) AS home_goals,
+       arg_max(ag, sent) FILTER (score IS NOT NULL) AS away_goals, count(*) AS lines, count(DISTINCT (hg, ag)) FILTER (score IS NOT NULL) AS scores
+FROM goals JOIN names h ON h.team = home JOIN names a ON a.team = away WHERE day IS NOT NULL GROUP BY 1, 2, 3"""
+
+LEAGUE_TABLE_BY_MATCHDAY_SQL = _q(_MATCH_CTES, """
+SELECT m.season::INT AS season, m.competition, m.day AS match_day, t.team_id, n.team_name,
+       row_number() OVER (PARTITION BY m.season, m.competition, m.day ORDER BY coalesce(sum(points), 0) DESC,
+         coalesce(sum(gf - ga), 0) DESC, coalesce(sum(gf), 0) DESC, n.team_name, t.team_id)::INT AS position,
+       count(s.team_id) AS played, coalesce(sum(points), 0)::BIGINT AS points, coalesce(sum(gf), 0)::BIGINT AS goals_for, coalesce(sum(gf - ga), 0)::BIGINT AS goal_diff
+FROM (SELECT DISTINCT season, competition, date_id AS day FROM played) m
+JOIN (SELECT DISTINCT season, competition, team_id FROM played) t USING (season, competition)
+LEFT JOIN played s ON s.season = m.season AND s.team_id = t.team_id AND s.date_id <= m.day
+JOIN team_dim n ON n.team_id = t.team_id GROUP BY m.season, m.competition, m.day, t.team_id, n.team_name""", more="""
+played AS (
+  SELECT season, (team_id - 1) // 20 AS competition, team_id, date_id, gf, ga,
+         CASE WHEN gf > ga THEN 3 WHEN gf = ga THEN 1 ELSE 0 END AS points FROM scored_sides)""")
+
+PLAYER_SEASON_TOTALS_SQL = f"""
+WITH stints AS (
+  SELECT year(feed_date) - (month(feed_date) < 8)::INT AS season, lower(trim(team)) AS team, jersey_no, lower(trim(player)) AS name,
+         max(trim(player)) AS player, max(appearances) AS a, max(goals) AS g, max(penalties) AS p
+  FROM player_feed WHERE team IS NOT NULL AND jersey_no IS NOT NULL AND lower(trim(player)) <> 'trialist' GROUP BY 1, 2, 3, 4),
+totals AS (
+  SELECT season::INT AS season, max(player) AS player, count(DISTINCT team) AS teams, sum(a)::BIGINT AS appearances, sum(g)::BIGINT AS goals, sum(p)::BIGINT AS penalties
+  FROM stints GROUP BY season, name),
+rated AS (SELECT *, {_ratio('goals', 'appearances')} AS goals_per_appearance, {_ratio('penalties', 'goals')} AS penalties_ratio FROM totals)
+SELECT *, row_number() OVER (PARTITION BY season ORDER BY goals DESC NULLS LAST, goals_per_appearance DESC NULLS LAST, penalties NULLS FIRST,
+                             penalties_ratio NULLS FIRST, player)::INT AS rank FROM rated"""
+
+MATCH_LINE_OUTCOMES_SQL = _q(_MATCH_CTES, """
+SELECT a.file_name, a.line_no, strptime(right(a.file_name, 12)[:8], '%Y%m%d')::DATE AS delivery_day,
+       CASE WHEN reason IS NOT NULL THEN 'invalid'
+            WHEN NOT EXISTS (FROM match_results r WHERE r.match_date = v.match_date AND r.home_team = v.home_team AND r.away_team = v.away_team
+                             AND r.result IS NOT DISTINCT FROM v.result AND r.delivery_day = v.delivery_day) THEN 'repeated'
+            WHEN v.home_team NOT IN (SELECT team_name FROM team_dim) OR v.away_team NOT IN (SELECT team_name FROM team_dim) THEN 'unknown_team'
+            WHEN EXISTS (FROM match_results r WHERE r.match_date = v.match_date AND r.home_team = v.home_team AND r.away_team = v.away_team
+                         AND r.delivery_day < v.delivery_day) THEN 'already_loaded'
+            ELSE 'loaded' END AS outcome
+FROM annotated a LEFT JOIN (SELECT DISTINCT * FROM valid_lines) v USING (file_name, line_no)""")
+
+MATCH_FACT_REJECTS_BY_DAY_SQL = _q(_MATCH_CTES, """
+SELECT delivery_day, CASE WHEN h AND a THEN 'both' WHEN h THEN 'home' ELSE 'away' END AS reason, count(*) AS rejected, any_value(stored) AS stored
+FROM (SELECT *, home_team NOT IN (SELECT team_name FROM team_dim) AS h, away_team NOT IN (SELECT team_name FROM team_dim) AS a,
+             count(*) OVER (PARTITION BY delivery_day) AS stored FROM match_results) WHERE h OR a GROUP BY 1, 2""")
