@@ -75,6 +75,7 @@ def test_url_verdicts(url, expected):
 
 
 @pytest.mark.parametrize("url, verdict", [
+    ("https://porn.university.edu/", "block"), ("https://xxx-school.com/health", "block"),
     ("http://m.poker-bonus.com/en/1", "block"),
     ("http://www.lottery-winners.org/", "block"),
     ("https://generic-meds.com/a?page=2", "block"),

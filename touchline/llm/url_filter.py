@@ -78,8 +78,8 @@ def host_and_path(url: str | None) -> tuple[str, str]:
 class UrlPolicy:
     """``rules`` map ``host/path-start`` to ``allow`` or ``block``.  A rule fits its host and all
     subdomains when the path starts with the rule's path; the longest fitting rule decides.  Without one,
-    a URL is blocked when its different terms weigh ``needed`` or more and one of them over half of that, so
-    that confirming words alone never block.  A term counts only between characters that are not letters."""
+    a URL is blocked when one of its terms weighs ``needed`` alone, or when its different terms do so together and one
+    of them weighs over half of that, so that confirming words alone never block.  A term counts only between characters that are not letters."""
 
     rules: tuple[tuple[str, str], ...] = ()
     vocabulary: tuple[tuple[str, int], ...] = VOCABULARY
@@ -121,8 +121,8 @@ class UrlPolicy:
         host, path = host_and_path(url)
         weights = self.terms_in(url or "").values()
         rule = self.rule_for(host, path)
-        blocked = sum(weights) >= self.needed and 2 * max(weights, default=0) > self.needed
         strict = sum(w >= self.needed for w in weights)
+        blocked = strict > 0 or sum(weights) >= self.needed and 2 * max(weights, default=0) > self.needed
         return (host, path, rule and rule[0], rule[1] if rule else "block" if blocked else "allow",
                 strict, len(weights) - strict, sum(weights))
 
