@@ -65,7 +65,12 @@ def match_fact_history(matches: DataFrame, teams: DataFrame) -> DataFrame:
     later rows of that match never do.  Ids follow the day, then the daily numbering order,
     which is exactly "previous maximum + rank within the day".
     """
-    first = first_delivery_rows(resolve_match_teams(matches, teams), MATCH_FACT_KEY, "delivery_day")
+    return number_matches(resolve_match_teams(matches, teams))
+
+
+def number_matches(resolved: DataFrame) -> DataFrame:
+    """The match fact from matches with team ids: the rows of each match's first delivery day, numbered."""
+    first = first_delivery_rows(resolved, MATCH_FACT_KEY, "delivery_day")
     numbered = number_rows(first, [F.col("delivery_day").asc()] + _match_order(), "match_id")
     return _fact_columns(numbered, "match_id")
 
@@ -170,3 +175,15 @@ def mark_current(fact: DataFrame, player_dim: DataFrame, day) -> DataFrame:
 def player_fact_history(player_stats: DataFrame, player_dim: DataFrame) -> DataFrame:
     """The player fact after merging every delivery day's rollup in order, in one pass."""
     return fact_as_of(player_fact_spans(running_player_totals(player_stats), player_dim))
+
+
+def player_fact_changes(spans: DataFrame) -> DataFrame:
+    """What each night changed in the player fact, from its states: (change_day, player_id, team_id, pos_id, change,
+    appearances, goals, penalties), ``insert`` for a new row and ``update`` for other totals.  Applied in order of days
+    they give the fact of any day; a row overwritten with equal totals is no change."""
+    totals = F.struct("appearances", "goals", "penalties")
+    states = spans.withColumn("before", F.lag(totals).over(Window.partitionBy(*PLAYER_FACT_KEY).orderBy("valid_from")))
+    changed = F.col("before").isNull() | ~F.col("before").eqNullSafe(totals)
+    return states.where(changed).select(
+        F.col("valid_from").alias("change_day"), *PLAYER_FACT_KEY, F.when(F.col("before").isNull(), "insert").otherwise("update").alias("change"),
+        "appearances", "goals", "penalties")
