@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, Stru
 from touchline.llm.arrow_text import add_columns
 
 SPACE = "▁"
-REMEMBERED = 100_000  # runs that a task keeps
+REMEMBERED = 100_000  # runs that a process keeps, for later tasks as well: some 20 MB
 SHORT = 48  # runs of more characters are merged one by one and not kept
 CHARACTERS = 0x110000
 SYMBOLS = CHARACTERS + (1 << 20)
@@ -164,7 +164,7 @@ def _encoded(docs: DataFrame, model_file: str, fields: list[StructField], column
     docs.sparkSession.sparkContext.addFile(model_file)
     name = model_file.rstrip("/").rsplit("/", 1)[-1]
     return add_columns(docs, fields, lambda piece: columns(
-        codec_of(name).round_trip([t or "" for t in piece.column("text").to_pylist()])), keep=keep, finish=lambda: codec_of(name).known.clear())
+        codec_of(name).round_trip([t or "" for t in piece.column("text").to_pylist()])), keep=keep)
 
 
 def tokenize(docs: DataFrame, model_file: str, keep: list[str] | None = None) -> DataFrame:
