@@ -75,13 +75,14 @@ def number_matches(resolved: DataFrame) -> DataFrame:
     return _fact_columns(numbered, "match_id")
 
 
-def append_matches(fact: DataFrame, candidates: DataFrame, teams: DataFrame) -> DataFrame:
+def append_matches(fact: DataFrame, candidates: DataFrame, teams: DataFrame, last_id: int | None = None) -> DataFrame:
     """New fact rows for one day: resolvable candidates whose (home, away, date) is not yet in
-    the fact, numbered after the current maximum.  The caller appends them."""
+    the fact, numbered after the current maximum.  The caller appends them.  With ``last_id``, the
+    highest id given so far, ``fact`` needs to hold only the days of the candidates."""
     resolved = resolve_match_teams(candidates, teams)
     loaded = fact.select(F.col("home_team_id"), F.col("away_team_id"), F.col("date_id").alias("match_date"))
     fresh = resolved.join(loaded, MATCH_FACT_KEY, "left_anti")
-    numbered = number_rows(fresh, _match_order(), "match_id", start=max_key(fact, "match_id"))
+    numbered = number_rows(fresh, _match_order(), "match_id", start=max_key(fact, "match_id") if last_id is None else last_id)
     return _fact_columns(numbered, "match_id").select(*MATCH_FACT_COLUMNS)
 
 
@@ -108,19 +109,32 @@ def with_ratios(totals: DataFrame) -> DataFrame:
             .select(*PLAYER_FACT_COLUMNS))
 
 
-def player_stats_rollup(player_stats: DataFrame, player_dim: DataFrame) -> DataFrame:
-    """Totals of every stored row of each current member, credited to its current team and
-    position.  Rows join the current version by name, whatever team they name; repeated rows
-    count each time.  Rows are summed per name first, so a name with many rows is combined
-    map-side before the join."""
-    per_name = (player_stats.where(F.col("player").isNotNull())
-                .groupBy(F.col("player").alias("player_name"))
-                .agg(F.sum("appearances").alias("appearances"), F.sum("goals").alias("goals"),
-                     F.sum("penalties").alias("penalties")))
+def player_totals(player_stats: DataFrame) -> DataFrame:
+    """Totals of the stored rows of each name: (player_name, appearances, goals, penalties).  Repeated rows count each
+    time."""
+    return _summed(player_stats.where(F.col("player").isNotNull()).withColumnRenamed("player", "player_name"))
+
+
+def add_totals(totals: DataFrame, more: DataFrame) -> DataFrame:
+    """Stored totals with those of new rows added."""
+    return _summed(totals.unionByName(more))
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("player_name").agg(*(F.sum(c).alias(c) for c in ("appearances", "goals", "penalties")))
+
+
+def credit_totals(totals: DataFrame, player_dim: DataFrame) -> DataFrame:
+    """Each name's totals under its current team and position, whatever teams the rows named."""
     current = player_dim.where("is_current").select(
         "player_id", "player_name", F.col("curr_team_id").alias("team_id"), F.col("curr_pos_id").alias("pos_id"))
-    return current.join(per_name, "player_name").select(
-        "player_id", "team_id", "pos_id", "appearances", "goals", "penalties")
+    return current.join(totals, "player_name").select("player_id", "team_id", "pos_id", "appearances", "goals", "penalties")
+
+
+def player_stats_rollup(player_stats: DataFrame, player_dim: DataFrame) -> DataFrame:
+    """Totals of every stored row of each current member, credited to its current team and position.  Rows are summed
+    per name first, so a name with many rows is combined map-side before the join."""
+    return credit_totals(player_totals(player_stats), player_dim)
 
 
 def merge_player_fact(fact: DataFrame, totals: DataFrame) -> DataFrame:
