@@ -62,6 +62,11 @@ CASES = [
     (season_jobs.player_season_totals, q.PLAYER_SEASON_TOTALS_SQL),
     (season_jobs.match_line_outcomes, q.MATCH_LINE_OUTCOMES_SQL),
     (season_jobs.match_fact_rejects_by_day, q.MATCH_FACT_REJECTS_BY_DAY_SQL),
+    (season_jobs.player_monthly_totals, q.PLAYER_MONTHLY_TOTALS_SQL),
+    (season_jobs.missing_match_results, q.MISSING_MATCH_RESULTS_SQL),
+    (season_jobs.dashboard_totals, q.DASHBOARD_TOTALS_SQL),
+    (season_jobs.match_fact_repair, q.MATCH_FACT_REPAIR_SQL),
+    (season_jobs.player_dim_repair, q.PLAYER_DIM_REPAIR_SQL),
 ]
 
 

@@ -172,6 +172,30 @@ def standings_reconciliation(fact: DataFrame, teams: DataFrame, standings_feed:
             .where(~F.col("feed_value").cast("bigint").eqNullSafe(F.col("computed_value"))))
 
 
+def selection_totals(fact: DataFrame, teams: DataFrame, stadiums: DataFrame) -> DataFrame:
+    """Matches and goals for every selection of a team (on either side), a stadium name and a year or month; NULL leaves
+    a choice open.  With a team, home_goals and away_goals are its own goals at home and away.
+
+    Matches are added up per side, stadium and month first, so that only these sums are repeated for the selections."""
+    none = F.lit(None)
+    matches = fact.join(stadiums.select("stadium_id", "stadium_name"), "stadium_id", "left")
+    once = F.when(F.col("home_team_id") == F.col("away_team_id"), 0).otherwise(1)
+    sides = F.array(*(F.struct(team.cast("bigint").alias("team_id"), n.alias("matches"), home.cast("int").alias("home_goals"), away.cast("int").alias("away_goals"))
+                      for team, n, home, away in ((none, F.lit(1), F.col("home_goals_scored"), F.col("away_goals_scored")),
+                                                  (F.col("home_team_id"), F.lit(1), F.col("home_goals_scored"), none),
+                                                  (F.col("away_team_id"), once, none, F.col("away_goals_scored")))))
+    sums = [F.sum(c).alias(c) for c in ("matches", "home_goals", "away_goals")]
+    monthly = (matches.select("stadium_name", F.year("date_id").alias("year"), F.month("date_id").alias("month"), F.inline(sides))
+               .groupBy("team_id", "stadium_name", "year", "month").agg(*sums))
+    period = lambda year, month: F.struct(year.cast("int").alias("year"), month.cast("int").alias("month"))
+    periods = F.array(period(none, none), period(F.col("year"), none), period(F.col("year"), F.col("month")))
+    places = F.array_distinct(F.array(none.cast("string"), F.col("stadium_name")))
+    chosen = (monthly.withColumn("stadium_name", F.explode(places)).withColumn("period", F.explode(periods))
+              .groupBy("team_id", "stadium_name", "period").agg(*sums))
+    return chosen.join(teams.select("team_id", "team_name"), "team_id", "left").select(
+        "team_id", "team_name", "stadium_name", "period.year", "period.month", "matches", "home_goals", "away_goals")
+
+
 # ---- player reports ------------------------------------------------------------------------
 
 def attacker_order() -> list:

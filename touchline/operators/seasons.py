@@ -57,19 +57,43 @@ def league_table_by_matchday(fact: DataFrame, teams: DataFrame) -> DataFrame:
         *league, "match_day", "team_id", "team_name", F.row_number().over(order).alias("position"), *figures)
 
 
+FIGURES = ["appearances", "goals", "penalties"]
+
+
+def _stints(player_feed: DataFrame, *more: Column) -> DataFrame:
+    """The highest figures of each player with one team and shirt number in a season, for each value of ``more``."""
+    named = player_feed.dropna(subset=["team", "jersey_no", "player"]).where(plain_name("player") != PLACEHOLDER)
+    return named.groupBy(season_of("feed_date").alias("season"), plain_name("team").alias("team"), "jersey_no", plain_name("player").alias("name"), *more).agg(
+        F.max(F.trim("player")).alias("player"), *(F.max(c).alias(c) for c in FIGURES))
+
+
 def player_season_totals(player_feed: DataFrame) -> DataFrame:
     """Every player's totals of each season, added up over teams and shirt numbers, and ranked as attackers.
 
     Delivered figures only grow while a player stays with a team and number, so the highest of each counts.
     Namesakes are one player here; placeholders and rows without team, number or name don't count."""
-    figures = ["appearances", "goals", "penalties"]
-    named = player_feed.dropna(subset=["team", "jersey_no", "player"]).where(plain_name("player") != PLACEHOLDER)
-    stints = named.groupBy(season_of("feed_date").alias("season"), plain_name("team").alias("team"), "jersey_no", plain_name("player").alias("name")).agg(
-        F.max(F.trim("player")).alias("player"), *(F.max(c).alias(c) for c in figures))
-    totals = stints.groupBy("season", "name").agg(F.max("player").alias("player"), F.count_distinct("team").alias("teams"), *(F.sum(c).alias(c) for c in figures))
+    stints = _stints(player_feed)
+    totals = stints.groupBy("season", "name").agg(F.max("player").alias("player"), F.count_distinct("team").alias("teams"), *(F.sum(c).alias(c) for c in FIGURES))
     rated = totals.withColumn("goals_per_appearance", safe_ratio("goals", "appearances")).withColumn("penalties_ratio", safe_ratio("penalties", "goals"))
     # Numbered through all seasons, so that no season is sorted in one task; each season then starts at 1 again.
     numbered = number_rows(rated, [F.col("season").asc(), *attacker_order()[:-1], F.col("player").asc()], "number")
     firsts = numbered.groupBy("season").agg(F.min("number").alias("first"))
     return numbered.join(F.broadcast(firsts), "season").select(
-        "season", "player", "teams", *figures, "goals_per_appearance", "penalties_ratio", (F.col("number") - F.col("first") + 1).cast("int").alias("rank"))
+        "season", "player", "teams", *FIGURES, "goals_per_appearance", "penalties_ratio", (F.col("number") - F.col("first") + 1).cast("int").alias("rank"))
+
+
+def player_monthly_totals(player_feed: DataFrame) -> DataFrame:
+    """Every player's appearances, goals and penalties of each month with a delivery, and the rank among its players.
+
+    Delivered figures are those of the season so far, so a month's are its highest minus those of the months before,
+    for each team and shirt number; they count in the month in which they were first delivered."""
+    monthly = _stints(player_feed, F.year("feed_date").alias("year"), F.month("feed_date").alias("month"))
+    stint = Window.partitionBy("season", "team", "jersey_no", "name").orderBy("year", "month")
+    until = lambda c, last: F.coalesce(F.max(c).over(stint.rowsBetween(Window.unboundedPreceding, last)), F.lit(0))
+    gained = monthly.select("season", "year", "month", "name", F.max("player").over(Window.partitionBy("season", "name")).alias("player"),
+                            *((until(c, 0) - until(c, -1)).alias(c) for c in FIGURES))
+    totals = gained.groupBy("year", "month", "player").agg(*(F.sum(c).alias(c) for c in FIGURES))
+    order = [F.col("year").asc(), F.col("month").asc(), F.col("goals").desc(), F.col("appearances").asc(), F.col("penalties").asc(), F.col("player").asc()]
+    numbered = number_rows(totals, order, "number")
+    firsts = numbered.groupBy("year", "month").agg(F.min("number").alias("first"))
+    return numbered.join(F.broadcast(firsts), ["year", "month"]).select("year", "month", "player", *FIGURES, (F.col("number") - F.col("first") + 1).cast("int").alias("rank"))

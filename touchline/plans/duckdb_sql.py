@@ -755,3 +755,63 @@ MATCH_FACT_REJECTS_BY_DAY_SQL = _q(_MATCH_CTES, """
 SELECT delivery_day, CASE WHEN h AND a THEN 'both' WHEN h THEN 'home' ELSE 'away' END AS reason, count(*) AS rejected, any_value(stored) AS stored
 FROM (SELECT *, home_team NOT IN (SELECT team_name FROM team_dim) AS h, away_team NOT IN (SELECT team_name FROM team_dim) AS a,
              count(*) OVER (PARTITION BY delivery_day) AS stored FROM match_results) WHERE h OR a GROUP BY 1, 2""")
+
+PLAYER_MONTHLY_TOTALS_SQL = """
+WITH counted AS (
+  SELECT year(feed_date) - (month(feed_date) < 8)::INT AS season, year(feed_date) AS y, month(feed_date) AS m, lower(trim(team)) AS team, jersey_no,
+         lower(trim(player)) AS name, trim(player) AS spelled, appearances AS a, goals AS g, penalties AS p
+  FROM player_feed WHERE team IS NOT NULL AND jersey_no IS NOT NULL AND lower(trim(player)) <> 'trialist'),
+months AS (SELECT DISTINCT season, y, m, name FROM counted),
+figures AS (
+  SELECT o.season, o.y, o.m, o.name, c.team, c.jersey_no,
+         coalesce(max(a), 0) - coalesce(max(a) FILTER ((c.y, c.m) < (o.y, o.m)), 0) AS a, coalesce(max(g), 0) - coalesce(max(g) FILTER ((c.y, c.m) < (o.y, o.m)), 0) AS g,
+         coalesce(max(p), 0) - coalesce(max(p) FILTER ((c.y, c.m) < (o.y, o.m)), 0) AS p
+  FROM months o JOIN counted c ON c.season = o.season AND c.name = o.name AND (c.y, c.m) <= (o.y, o.m) GROUP BY ALL),
+names AS (SELECT season, name, max(spelled) AS player FROM counted GROUP BY ALL),
+totals AS (SELECT y::INT AS year, m::INT AS month, player, sum(a)::BIGINT AS appearances, sum(g)::BIGINT AS goals, sum(p)::BIGINT AS penalties
+           FROM figures JOIN names USING (season, name) GROUP BY ALL)
+SELECT *, row_number() OVER (PARTITION BY year, month ORDER BY goals DESC, appearances, penalties, player)::INT AS rank FROM totals"""
+
+_TRUSTED_CTES = f"""trusted AS ({CLEAN_MATCH_RESULTS_SQL}),
+team_ids AS (SELECT team_id, min(team_id) OVER (PARTITION BY lower(trim(team_name))) AS kept, lower(trim(team_name)) AS plain, team_name, stadium_id FROM team_dim),
+found AS (
+  SELECT c.match_date AS date_id, h.team_id AS home_team_id, a.team_id AS away_team_id, h.stadium_id, home_goals, away_goals,
+         year(c.match_date) - (month(c.match_date) < 8)::INT AS season
+  FROM trusted c JOIN team_ids h ON h.plain = lower(c.home_team) AND h.team_id = h.kept JOIN team_ids a ON a.plain = lower(c.away_team) AND a.team_id = a.kept)"""
+
+MATCH_FACT_REPAIR_SQL = _q(_MATCH_CTES, """
+SELECT coalesce(o.match_id, (SELECT max(match_id) FROM match_fact) + row_number() OVER (PARTITION BY o.match_id IS NULL ORDER BY date_id, home_team_id, away_team_id)) AS match_id,
+       home_team_id, away_team_id, date_id, stadium_id::BIGINT AS stadium_id, home_goals AS home_goals_scored, away_goals AS away_goals_scored,
+       CASE WHEN o.match_id IS NULL THEN 'added' WHEN n = 1 AND hg IS NOT DISTINCT FROM home_goals AND ag IS NOT DISTINCT FROM away_goals THEN 'kept' ELSE 'changed' END AS action
+FROM found LEFT JOIN old o USING (date_id, home_team_id, away_team_id)""", more=_TRUSTED_CTES + """,
+old AS (SELECT date_id, h.kept AS home_team_id, a.kept AS away_team_id, min(match_id) AS match_id, count(*) AS n, any_value(home_goals_scored) AS hg, any_value(away_goals_scored) AS ag
+        FROM match_fact f JOIN team_ids h ON h.team_id = f.home_team_id JOIN team_ids a ON a.team_id = f.away_team_id GROUP BY 1, 2, 3)""")
+
+MISSING_MATCH_RESULTS_SQL = _q(_MATCH_CTES, """
+SELECT s.season::INT AS season, (h.team_id - 1) // 20 AS competition, h.team_id AS home_team_id, h.team_name AS home_team, a.team_id AS away_team_id, a.team_name AS away_team,
+       (SELECT min(date_id) FROM found f WHERE f.season = s.season AND f.home_team_id = h.team_id AND f.away_team_id = a.team_id) AS match_date
+FROM (SELECT season, (home_team_id - 1) // 20 AS competition FROM found UNION SELECT season, (away_team_id - 1) // 20 FROM found) s
+JOIN team_ids h ON h.team_id = h.kept AND (h.team_id - 1) // 20 = s.competition
+JOIN team_ids a ON a.team_id = a.kept AND (a.team_id - 1) // 20 = s.competition AND a.team_id <> h.team_id
+WHERE NOT EXISTS (FROM found f WHERE f.season = s.season AND f.home_team_id = h.team_id AND f.away_team_id = a.team_id AND home_goals IS NOT NULL AND away_goals IS NOT NULL)""",
+                               more=_TRUSTED_CTES)
+
+DASHBOARD_TOTALS_SQL = _q(_MATCH_CTES, """
+SELECT team_id, any_value(team_name) AS team_name, stadium_name, y::INT AS year, m::INT AS month, count(DISTINCT match_id) AS matches,
+       sum(CASE WHEN team_id IS NULL OR team_id = home_team_id THEN home_goals_scored END)::BIGINT AS home_goals,
+       sum(CASE WHEN team_id IS NULL OR team_id = away_team_id THEN away_goals_scored END)::BIGINT AS away_goals
+FROM (
+  SELECT f.*, t.team_id, t.team_name, g.stadium_name, p.y, p.m FROM match_fact f
+  JOIN (SELECT team_id, team_name FROM team_dim UNION ALL SELECT NULL, NULL) t ON t.team_id IS NULL OR t.team_id IN (f.home_team_id, f.away_team_id)
+  JOIN (SELECT stadium_id, stadium_name FROM stadium_dim WHERE stadium_name IS NOT NULL UNION ALL SELECT NULL, NULL) g ON g.stadium_id IS NULL OR g.stadium_id = f.stadium_id
+  JOIN (SELECT DISTINCT year(date_id) AS y, month(date_id) AS m FROM match_fact UNION SELECT DISTINCT year(date_id), NULL FROM match_fact UNION SELECT NULL, NULL) p
+    ON (p.y IS NULL OR p.y = year(f.date_id)) AND (p.m IS NULL OR p.m = month(f.date_id)))
+GROUP BY team_id, stadium_name, y, m""")
+
+PLAYER_DIM_REPAIR_SQL = _q(_PLAYER_CTES, """
+SELECT player_id, row_number() OVER w::INT AS version, player_name, lag(team) OVER w AS prev_team_id, team AS curr_team_id, lag(pos) OVER w AS prev_pos_id, pos AS curr_pos_id,
+       valid_from, lead(valid_from) OVER w AS valid_to, lead(valid_from) OVER w IS NULL AS is_current, members
+FROM changes WHERE last IS DISTINCT FROM (team, pos) WINDOW w AS (PARTITION BY player_id ORDER BY valid_from)""", more="""
+people AS (SELECT lower(trim(player_name)) AS plain, min(player_id) AS player_id, max(trim(player_name)) AS player_name, count(DISTINCT player_id) AS members FROM player_dim GROUP BY 1),
+starts AS (SELECT lower(trim(player_name)) AS plain, valid_from, arg_max(curr_team_id, player_id) AS team, arg_max(curr_pos_id, player_id) AS pos FROM player_dim GROUP BY 1, 2),
+changes AS (SELECT *, lag((team, pos)) OVER (PARTITION BY plain ORDER BY valid_from) AS last FROM starts JOIN people USING (plain))""")
