@@ -87,6 +87,9 @@ def test_url_verdicts(url, expected):
     ("http://best-deals.com/buy/cheap-offers/free", "allow"),
     ("http://farm-track.com/winner?ref=x", "allow"),
     ("http://pharmacy.org/contact", "allow"),
+    ("https://hotpornvideos.info/", "block"), ("https://royalcasino.bet/en", "block"),
+    ("https://bank.com/loans/best-offers", "allow"),
+    ("https://cats.com/naked-mole-rat/free", "allow"), ("https://clinic.org/specialist-care/free", "allow"),
 ])
 def test_url_vocabulary(url, verdict):
     """URLs made up for the test, each judged by its words alone."""

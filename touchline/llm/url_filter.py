@@ -15,31 +15,32 @@ from touchline.llm.arrow_text import add_columns
 
 # How much each word of a URL speaks for an unwanted page; BLOCK_WEIGHT in all blocks it.  Words with full
 # weight hardly occur elsewhere, those with 7 name an unwanted topic but also stand in harmless URLs, those
-# with 3 only confirm one, and those below zero speak for a harmless page.
+# with 3 only confirm one that the host holds, and those below zero speak for a harmless page.  A star stands for
+# letters that may follow or go before.
 BLOCK_WEIGHT = 10
 TOPICS = {
     "adult": {
-        10: "porn porno porns pornos pornography xxx xxxx hentai camgirl camgirls milf milfs escorts hot-girls hot-babes hotgirls blowjob bukkake creampie "
-            "gangbang upskirt redtube xvideos xhamster sexcam sexcams livesex",
-        7: "adult adults sex sexy sexual nude nudes nudity naked erotic erotica escort fetish bdsm webcams cams cam stripper strippers "
+        10: "*porn* *hentai* *camgirl* xxx xxxx milf milfs escorts hot-girls hot-babes hotgirls blowjob bukkake creampie "
+            "gangbang upskirt redtube *xvideo* xhamster *sexcam* livesex",
+        7: "adult adults sex sexy sexual nude* nudity naked erotic erotica escort* fetish bdsm webcams cams cam stripper strippers "
            "swinger swingers hookup hookups dating tits boobs nsfw playmate lingerie",
         3: "hot girl girls babe babes teen teens amateur mature singles x xx rated uncensored",
     },
     "gambling": {
-        10: "sportsbook sportsbooks onlinecasino casinobonus freespins",
-        7: "casino casinos poker bet bets betting bettor gamble gambling gambler jackpot jackpots roulette blackjack baccarat slots "
+        10: "*sportsbook* onlinecasino casinobonus freespins",
+        7: "*casino* *poker* bet bets *betting bettor gamble gambling gambler *jackpot* *roulette* *blackjack* baccarat slots "
            "bookmaker bookmakers bookie bookies wager wagers wagering lottery lotto bingo",
         3: "win wins winner winners winning slot spin spins odds chips stake stakes deposit payout payouts vegas lucky",
     },
     "pharmacy": {
-        10: "viagra cialis levitra kamagra sildenafil tadalafil",
-        7: "pill pills pharmacy pharmacies drugstore meds medication medications prescription prescriptions xanax valium tramadol "
+        10: "*viagra* cialis levitra kamagra sildenafil tadalafil",
+        7: "pill pills *pharmacy *pharmacies drugstore meds medication medications prescription prescriptions xanax valium tramadol "
            "oxycodone phentermine ambien steroids",
         3: "generic rx dose dosage diet slimming weightloss enlargement overnight",
     },
     "spam": {
         10: "getrichquick makemoneyfast",
-        7: "spam spams spammer spammers spamming scam scams phishing replica replicas payday loan loans clickbait backlink backlinks "
+        7: "spam spams spammer spammers spamming scam scams phishing replica replicas payday* loan loans clickbait backlink backlinks "
            "giveaway giveaways sweepstakes forex",
         3: "farm farms link links cash money earn rich profit profits instant fast guaranteed prize prizes millionaire seo bulk mailer",
     },
@@ -79,7 +80,9 @@ class UrlPolicy:
     """``rules`` map ``host/path-start`` to ``allow`` or ``block``.  A rule fits its host and all
     subdomains when the path starts with the rule's path; the longest fitting rule decides.  Without one,
     a URL is blocked when one of its terms weighs ``needed`` alone, or when its different terms do so together and one
-    of them weighs over half of that, so that confirming words alone never block.  A term counts only between characters that are not letters."""
+    of them weighs over half of that, so that confirming words alone never block.  Words that only confirm count where the
+    host holds such a term too: a page may well speak of loans and offers.  A term counts only between characters that
+    are not letters, except where a star marks it as open."""
 
     rules: tuple[tuple[str, str], ...] = ()
     vocabulary: tuple[tuple[str, int], ...] = VOCABULARY
@@ -97,7 +100,8 @@ class UrlPolicy:
     def automaton(self) -> ahocorasick.Automaton:
         found = ahocorasick.Automaton()
         for term, weight in self.vocabulary:
-            found.add_word(term, (term, weight))
+            plain = term.strip("*")
+            found.add_word(plain, (plain, weight, term[0] == "*", term[-1] == "*"))
         found.make_automaton()
         return found
 
@@ -111,20 +115,23 @@ class UrlPolicy:
     def terms_in(self, url: str) -> dict[str, int]:
         """The different terms of a URL and their weights."""
         text, hits = url.translate(LOWER), {}
-        for end, (term, weight) in self.automaton.iter(text) if self.vocabulary else ():
+        for end, (term, weight, after, before) in self.automaton.iter(text) if self.vocabulary else ():
             start = end - len(term) + 1
-            if not (text[start - 1:start].isalpha() or text[end + 1:end + 2].isalpha()):
+            if (after or not text[start - 1:start].isalpha()) and (before or not text[end + 1:end + 2].isalpha()):
                 hits[term] = weight
         return hits
 
     def judge(self, url: str | None) -> tuple[str, str, str | None, str, int, int, int]:
         host, path = host_and_path(url)
-        weights = self.terms_in(url or "").values()
+        names_topic = lambda weight: 2 * weight > self.needed
+        terms = self.terms_in(url or "")
+        confirmed = any(map(names_topic, self.terms_in(host).values()))
+        weights = [w for w in terms.values() if confirmed or w < 0 or names_topic(w)]
         rule = self.rule_for(host, path)
         strict = sum(w >= self.needed for w in weights)
-        blocked = strict > 0 or sum(weights) >= self.needed and 2 * max(weights, default=0) > self.needed
+        blocked = strict > 0 or sum(weights) >= self.needed and names_topic(max(weights, default=0))
         return (host, path, rule and rule[0], rule[1] if rule else "block" if blocked else "allow",
-                strict, len(weights) - strict, sum(weights))
+                strict, len(terms) - strict, sum(weights))
 
 
 def filter_urls(pages: DataFrame, policy: UrlPolicy, url: str = "url", keep: list[str] | None = None) -> DataFrame:
