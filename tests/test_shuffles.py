@@ -24,3 +24,8 @@ def test_unique_rows_are_left_out_before_rows_are_grouped(spark):
 
 def test_versions_of_stored_rows_take_one_shuffle(spark):
     assert plan_of(spans.stored_spans(spark.createDataFrame([ROW], PLAYER_SCHEMA))).count("Exchange hashpartitioning") == 1
+
+
+def test_days_of_players_take_one_shuffle(spark):
+    stored = spans.stored_spans(spark.createDataFrame([ROW], PLAYER_SCHEMA)).localCheckpoint()
+    assert plan_of(spans.lasting_days(stored)).count("Exchange hashpartitioning") == 1
