@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 
 from tests.test_two_day_scenario import PLAYER_SCHEMA
-from touchline.operators import quality, spans
+from touchline.operators import ingest, quality, spans
 
 DAY = datetime.date(2030, 8, 1)
 ROW = (DAY, "Alpha", None, "Ada", "Forward", 3, 0, 1, 0, 0.0, 0.0)
@@ -29,3 +29,9 @@ def test_versions_of_stored_rows_take_one_shuffle(spark):
 def test_days_of_players_take_one_shuffle(spark):
     stored = spans.stored_spans(spark.createDataFrame([ROW], PLAYER_SCHEMA)).localCheckpoint()
     assert plan_of(spans.lasting_days(stored)).count("Exchange hashpartitioning") == 1
+
+
+def test_later_deliveries_are_dropped_before_the_only_shuffle(spark):
+    plan = plan_of(ingest.operational_player_stats(spark.createDataFrame([ROW], PLAYER_SCHEMA)))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "WindowGroupLimit" in plan.split("Exchange hashpartitioning")[1]
