@@ -35,3 +35,13 @@ def test_later_deliveries_are_dropped_before_the_only_shuffle(spark):
     plan = plan_of(ingest.operational_player_stats(spark.createDataFrame([ROW], PLAYER_SCHEMA)))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "WindowGroupLimit" in plan.split("Exchange hashpartitioning")[1]
+
+
+def test_a_batch_of_several_days_is_read_once(spark):
+    later = DAY + datetime.timedelta(days=7)
+    rows = spark.createDataFrame([("Ada", DAY, 1), ("Ada", DAY, 2), ("Ada", later, 3), ("Bo", later, 4), (None, DAY, 5), (None, later, 6)],
+                                 "name string, day date, n int")
+    stored = spark.createDataFrame([("Bo",), (None,)], "name string")
+    fresh = ingest.insert_unseen_days(rows, stored, ["name"], "day")
+    assert sorted(r.n for r in fresh.collect()) == [1, 2, 5, 6]
+    assert plan_of(fresh).split("== Initial Plan ==")[0].count("Scan ExistingRDD") == 2
